@@ -1,0 +1,23 @@
+"""Size-checked broadcast for dimension tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimension tables up to this many rows are shipped whole to every task. The
+# station list (about a thousand rows) and six years of hourly weather (about
+# fifty thousand rows) stay far below it; anything larger is joined by shuffle.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Hint a broadcast join for ``df`` only when it has at most ``max_rows`` rows.
+
+    The check stops counting after ``max_rows + 1`` rows, so it costs little on
+    a small table and is bounded on a large one. Above the limit the table is
+    returned unhinted and Spark plans a shuffle join.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
