@@ -1,0 +1,62 @@
+"""Every named query with exact result SQL matches DuckDB on the small data folders."""
+
+import pytest
+
+from loopline.plans import feature_reports as fr
+from loopline.plans import input_reports as ir
+from loopline.plans.oracles import oracle_queries
+from tests.compare import assert_same_rows
+
+QUERY_FUNCTIONS = {
+    "feature_table_pzs": fr.feature_table_pzs,
+    "feature_table_aba": fr.feature_table_aba,
+    "feature_table_7min_pzs": fr.feature_table_7min_pzs,
+    "feature_table_network_pzs": fr.feature_table_network_pzs,
+    "feature_table_network_aba": fr.feature_table_network_aba,
+    "feature_table_both_layouts": fr.feature_table_both_layouts,
+    "feature_table_preview": fr.feature_table_preview,
+    "feature_table_epoch_millis": fr.feature_table_epoch_millis,
+    "feature_table_with_empty_buckets": fr.feature_table_with_empty_buckets,
+    "overfull_buckets": fr.overfull_buckets,
+    "peak_buckets_top5": fr.peak_buckets_top5,
+    "enrich_readings": fr.enriched_pzs_readings,
+    "speed_by_rain": fr.speed_by_rain_pzs,
+    "ingest_pzs_readings": ir.ingest_pzs_readings,
+    "ingest_aba_readings": ir.ingest_aba_readings,
+    "reading_time_rejects": ir.reading_time_rejects,
+    "ingest_sensor_gps": ir.ingest_sensor_gps,
+    "ingest_temperature": ir.ingest_temperature,
+    "ingest_rainfall": ir.ingest_rainfall,
+    "weather_table": ir.weather_table,
+    "sensor_list": ir.sensor_list,
+    "sensors_without_gps": ir.sensors_without_gps,
+    "gps_conflicts": ir.gps_conflicts,
+    "weather_hours_missing": ir.weather_hours_missing,
+    "weather_conflicts": ir.weather_conflicts,
+    "sensor_coverage": ir.sensor_coverage,
+    "value_anomalies_by_sensor": ir.value_anomalies_by_sensor,
+    "late_readings": ir.late_readings,
+    "repeated_readings": ir.repeated_readings,
+    "bucket_bounds": ir.bucket_bounds,
+    "daily_bucket_coverage": ir.daily_bucket_coverage,
+    "hourly_network_volume": ir.hourly_network_volume,
+    "approx_distinct_sensors_per_day": ir.approx_distinct_sensors_per_day,
+}
+
+SQL = oracle_queries()
+
+# Single-station jobs fail on a null or unreadable time of the station; the
+# odd tables carry such rows for both stations.
+STRICT_STATION_QUERIES = {"feature_table_pzs", "feature_table_aba", "feature_table_7min_pzs"}
+
+
+@pytest.mark.slow
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(QUERY_FUNCTIONS))
+def test_query_matches_sql(spark, test_data_dir, name, scale):
+    data_dir = f"{test_data_dir}/{scale}"
+    if scale == "odd" and name in STRICT_STATION_QUERIES:
+        with pytest.raises(Exception, match="invalid reading time"):
+            QUERY_FUNCTIONS[name](spark, data_dir).collect()
+        return
+    assert_same_rows(QUERY_FUNCTIONS[name](spark, data_dir), data_dir, SQL[name])
