@@ -70,12 +70,32 @@ def weather_multiplicity(weather: DataFrame) -> DataFrame:
     )
 
 
+class Dimensions:
+    """Position and weather multiplicities, ready to join with bucket partials.
+
+    Both are small: one row per distinct station position and one per distinct
+    (hour, temperature, rainfall). Each is broadcast only after its row count
+    has been checked. With ``keep`` the two tables are computed once and kept,
+    for jobs that join them again and again (one join per delivery batch).
+    """
+
+    def __init__(self, gps: DataFrame, weather: DataFrame, keep: bool = False):
+        positions = position_multiplicity(gps)
+        hourly = weather_multiplicity(weather)
+        if keep:
+            positions = positions.persist()
+            hourly = hourly.persist()
+        self.positions = broadcast_if_small(positions)
+        self.hourly = broadcast_if_small(hourly)
+
+
 def summarize_buckets(
     partials: DataFrame,
-    gps: DataFrame,
-    weather: DataFrame,
+    gps: DataFrame | None,
+    weather: DataFrame | None,
     minutes: int,
     extra_keys: Sequence[str] = (),
+    dims: Dimensions | None = None,
 ) -> DataFrame:
     """Feature rows from bucket partials, station positions and weather rows.
 
@@ -86,12 +106,11 @@ def summarize_buckets(
     percent, rounded half up and uncapped. Stations without a position row
     give no rows; hours without weather give null temperature and rainfall.
     """
-    positions = broadcast_if_small(position_multiplicity(gps))
-    hourly = broadcast_if_small(weather_multiplicity(weather))
+    dims = dims or Dimensions(gps, weather)
     joined = (
-        partials.join(positions, "sensor_id", "inner")
+        partials.join(dims.positions, "sensor_id", "inner")
         .withColumn("hour", hour_start(F.col("ts")))
-        .join(hourly, "hour", "left")
+        .join(dims.hourly, "hour", "left")
     )
     copies = F.col("position_rows") * F.coalesce(F.col("weather_rows"), F.lit(1))
     mean_speed = F.when(F.col("speed_n") > 0, F.col("speed_sum") / F.col("speed_n"))
