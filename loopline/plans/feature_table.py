@@ -19,10 +19,11 @@ from loopline.functions.time import parse_reading_time, validate_minutes
 from loopline.operators.enrich import bucket_readings, merge_weather
 from loopline.operators.summarize import bucket_partials, order_by_time, summarize_buckets
 from loopline.session import ensure_utc
-from loopline.sinks.text import write_feature_csv
+from loopline.sinks.text import write_feature_csv, write_feature_csv_per_sensor
 from loopline.sources.readings import (
     filter_sensors,
     layout_of,
+    quarantined_readings,
     read_raw_readings,
     require_valid_times,
     scan_readings,
@@ -178,3 +179,30 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def run_network_job(
+    spark: SparkSession,
+    readings_path: str,
+    layout: str,
+    target_path: str,
+    minutes: int,
+    gps_path: str,
+    temperature_path: str,
+    rainfall_path: str,
+    quarantine_path: str,
+    fmt: str = "parquet",
+) -> list[str]:
+    """Build every station's feature table in one run and write one CSV folder per station.
+
+    Rows whose reading time is null or unreadable are kept whole in
+    ``quarantine_path`` (Parquet) and left out of the table; the job does not
+    fail on them. Returns the written station folders.
+    """
+    spec = layout_of(layout)
+    validate_minutes(minutes)
+    ensure_utc(spark)
+    inputs = read_inputs(spark, readings_path, spec.name, gps_path, temperature_path, rainfall_path, fmt)
+    quarantined_readings(inputs.readings).write.mode("errorifexists").parquet(quarantine_path)
+    features = feature_table(inputs, spec.name, minutes, None)
+    return write_feature_csv_per_sensor(spark, features, target_path, spec.name)

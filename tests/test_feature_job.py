@@ -186,3 +186,39 @@ def test_per_sensor_folders_in_time_order(spark, tmp_path):
         "183,2009-01-01 00:00:00.0,9,100.0,0.0,-1.5,52.25,13.5,7"
     ]
     assert not [d for d in os.listdir(tmp_path / "net") if d.startswith("_staging")]
+
+
+def test_network_job_quarantines_bad_times_and_writes_each_station(spark, tmp_path):
+    from loopline.plans.feature_table import run_network_job
+
+    # Made-up rows: one null time and one trailing-word time for station 183.
+    bad = READINGS + "183,,1,0,0,0,10\n183,2009-01-01 00:06:00 late,1,0,0,0,10\n"
+    paths = write_inputs(str(tmp_path), readings=bad)
+    written = run_network_job(
+        spark,
+        paths["readings"],
+        "pzs",
+        str(tmp_path / "net"),
+        15,
+        paths["gps"],
+        paths["temperature"],
+        paths["rainfall"],
+        str(tmp_path / "quarantine"),
+        fmt="csv",
+    )
+    assert sorted(os.path.basename(w) for w in written) == ["sensor_PZS_182", "sensor_PZS_183"]
+    assert read_output(str(tmp_path / "net" / "sensor_PZS_182")) == EXPECTED_182
+    q = spark.read.parquet(str(tmp_path / "quarantine"))
+    assert q.count() == 2 and set(q.columns) >= {"sensor_id", "reading_time", "source_file"}
+
+
+def test_ingest_job_splits_every_row_once(spark, tmp_path):
+    from loopline.plans.ingest import run_ingest_job
+
+    bad = READINGS + "183,n/a,1,0,0,0,10\n"
+    paths = write_inputs(str(tmp_path), readings=bad)
+    run_ingest_job(spark, paths["readings"], "PZS", str(tmp_path / "clean"), str(tmp_path / "q"), fmt="csv")
+    clean = spark.read.parquet(str(tmp_path / "clean"))
+    assert clean.columns == ["sensor_id", "ts", "registration", "velocity"]
+    assert clean.count() == 9
+    assert spark.read.parquet(str(tmp_path / "q")).count() == 1
