@@ -7,21 +7,37 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loopline.functions.time import MILLIS_PER_DAY, MILLIS_PER_MINUTE, hour_start, utc_date
+from loopline.functions.time import MILLIS_PER_DAY, MILLIS_PER_MINUTE, hour_start
 from loopline.operators.enrich import weather_by_hour
 from loopline.operators.sizing import broadcast_if_small
 from loopline.operators.summarize import FEATURE_COLUMNS
 
 
-def active_day_buckets(partials: DataFrame, minutes: int) -> DataFrame:
-    """Every bucket of every (station, UTC day) that holds a reading, as ``sensor_id, ts``."""
+def empty_day_buckets(partials: DataFrame, minutes: int) -> DataFrame:
+    """Buckets without readings on each (station, UTC day) that has some, as ``sensor_id, ts``.
+
+    Per station and day the occupied slot numbers are gathered into a set of
+    at most ``24 * 60 / minutes`` entries (96 for 15-minute buckets), so no
+    group grows with the data; the empty slots are the rest of the day's
+    sequence. This avoids joining every slot of the day against every bucket.
+    """
     per_day = (24 * 60) // minutes
     step = minutes * MILLIS_PER_MINUTE
-    days = partials.select("sensor_id", utc_date(F.col("ts")).alias("day")).distinct()
-    offsets = F.sequence(F.lit(0), F.lit(per_day - 1))
-    day_ms = F.unix_date(F.col("day")).cast("long") * F.lit(MILLIS_PER_DAY)
-    return days.select("sensor_id", F.explode(offsets).alias("i"), day_ms.alias("day_ms")).select(
-        "sensor_id", F.timestamp_millis(F.col("day_ms") + F.col("i") * F.lit(step)).alias("ts")
+    ms = F.unix_millis(F.col("ts"))
+    slots = partials.select(
+        "sensor_id",
+        F.floor(ms / F.lit(MILLIS_PER_DAY)).alias("day_number"),
+        F.floor(F.pmod(ms, F.lit(MILLIS_PER_DAY)) / F.lit(step)).cast("int").alias("slot"),
+    )
+    occupied = slots.groupBy("sensor_id", "day_number").agg(F.collect_set("slot").alias("occupied"))
+    empty = occupied.select(
+        "sensor_id",
+        "day_number",
+        F.explode(F.array_except(F.sequence(F.lit(0), F.lit(per_day - 1)), F.col("occupied"))).alias("slot"),
+    )
+    return empty.select(
+        "sensor_id",
+        F.timestamp_millis(F.col("day_number") * F.lit(MILLIS_PER_DAY) + F.col("slot") * F.lit(step)).alias("ts"),
     )
 
 
@@ -34,9 +50,8 @@ def with_empty_buckets(
     filled. Empty buckets carry null volume, speed 0.0 and completeness 0.
     """
     positions = broadcast_if_small(gps.select("sensor_id", "latitude", "longitude").distinct())
-    placed = partials.join(positions.select("sensor_id").distinct(), "sensor_id", "left_semi")
-    occupied = placed.select("sensor_id", "ts")
-    empty = active_day_buckets(placed, minutes).join(occupied, ["sensor_id", "ts"], "left_anti")
+    placed = partials.join(broadcast_if_small(gps.select("sensor_id").distinct()), "sensor_id", "left_semi")
+    empty = empty_day_buckets(placed, minutes)
     hourly = broadcast_if_small(weather_by_hour(weather).distinct())
     filled = (
         empty.join(positions, "sensor_id", "inner")

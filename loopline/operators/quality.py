@@ -140,31 +140,28 @@ def weather_hours_missing(
 
 
 def sensor_coverage(raw_by_layout: Mapping[str, DataFrame]) -> DataFrame:
-    """Per layout and station: time span, valid and invalid rows, active days, lanes."""
+    """Per layout and station: time span, valid and invalid rows, active days, lanes.
+
+    One pass groups the rows by station, day and lane (a bounded number of
+    groups per station); the distinct days and lanes are then counted on that
+    small table.
+    """
     tagged = tag_layout(raw_by_layout, ["sensor_id", "reading_time", "lane"]).withColumn(
         "ts", parse_reading_time(F.col("reading_time"))
     )
-    per_day = tagged.groupBy("layout", "sensor_id", utc_date(F.col("ts")).alias("day")).agg(
+    fine = tagged.groupBy("layout", "sensor_id", utc_date(F.col("ts")).alias("day"), "lane").agg(
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
         F.count("ts").alias("valid_rows"),
         F.count(F.lit(1)).alias("rows"),
     )
-    spans = per_day.groupBy("layout", "sensor_id").agg(
+    return fine.groupBy("layout", "sensor_id").agg(
         F.min("first_ts").alias("first_ts"),
         F.max("last_ts").alias("last_ts"),
         F.sum("valid_rows").alias("valid_rows"),
         (F.sum("rows") - F.sum("valid_rows")).alias("invalid_rows"),
-        F.count("day").alias("days"),
-    )
-    lanes = (
-        tagged.groupBy("layout", "sensor_id", "lane")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("layout", "sensor_id")
-        .agg(F.count("lane").alias("lanes"))
-    )
-    return spans.join(lanes, ["layout", "sensor_id"]).select(
-        "layout", "sensor_id", "first_ts", "last_ts", "valid_rows", "invalid_rows", "days", "lanes"
+        F.count_distinct("day").alias("days"),
+        F.count_distinct("lane").alias("lanes"),
     )
 
 
