@@ -29,7 +29,7 @@ from loopline.sources.readings import (
     scan_readings,
     used_fields,
 )
-from loopline.sources.reference import read_gps, read_rainfall, read_temperature
+from loopline.sources.lookups import read_gps, read_rainfall, read_temperature
 
 log = logging.getLogger(__name__)
 
@@ -55,7 +55,7 @@ def read_inputs(
     rainfall_path: str,
     fmt: str = "parquet",
 ) -> FeatureInputs:
-    """Open the raw readings of a layout and the three reference inputs."""
+    """Open the raw readings of a layout and the three lookup inputs."""
     return FeatureInputs(
         readings=read_raw_readings(spark, readings_path, layout, fmt),
         gps=read_gps(spark, gps_path, fmt),

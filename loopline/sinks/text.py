@@ -1,6 +1,6 @@
 """Text exports of the feature table.
 
-The CSV export has no header and no quoting: the column order is the contract.
+The CSV export has no header and no quoting: the column order is the interface.
 Nulls print as ``null`` and bucket times as ``yyyy-MM-dd HH:mm:ss.S``. The
 LIBSVM export writes ``label 1:v ... 9:v`` lines for numeric learners.
 """

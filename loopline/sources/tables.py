@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loopline.sources.readings import read_raw_readings
-from loopline.sources.reference import observation_times, read_gps, read_rainfall, read_temperature
+from loopline.sources.lookups import observation_times, read_gps, read_rainfall, read_temperature
 
 READINGS_TABLES = {"PZS": "pzs_readings", "ABA": "aba_readings"}
 GPS_TABLE = "sensor_gps"
