@@ -222,3 +222,19 @@ def test_ingest_job_splits_every_row_once(spark, tmp_path):
     assert clean.columns == ["sensor_id", "ts", "registration", "velocity"]
     assert clean.count() == 9
     assert spark.read.parquet(str(tmp_path / "q")).count() == 1
+
+
+def test_command_line_runs_the_station_job(spark, tmp_path):
+    from loopline.__main__ import main
+
+    paths = write_inputs(str(tmp_path))
+    target = tmp_path / "cli"
+    target.mkdir()
+    args = ["--format", "csv", "feature", paths["readings"], "pzs", str(target), "15",
+            paths["gps"], paths["temperature"], paths["rainfall"], "182", "--no-preview"]
+    assert main(args) == 0
+    assert read_output(str(target / "sensor_PZS_182")) == EXPECTED_182
+    assert main(args) == 2
+    bad_layout = list(args)
+    bad_layout[4] = "XYZ"
+    assert main(bad_layout) == 2
