@@ -364,3 +364,110 @@ def oracle_queries() -> dict[str, str]:
         "feature_table_stream": NETWORK_PZS_FEATURES_SQL,
         "stream_ingest_readings": VALID_PZS_READINGS_SQL,
     }
+
+
+# Single-operator queries.
+
+BOTH_LAYOUT_READINGS_SQL = f"""
+WITH {PARSED_READINGS_CTE.strip()}
+SELECT 'PZS' AS layout, sensor_id, ts, CAST(registration AS DOUBLE) AS registration, velocity FROM valid_pzs
+UNION ALL
+SELECT 'ABA' AS layout, sensor_id, ts, registration, velocity FROM valid_aba
+"""
+
+STATION_182_READINGS_SQL = f"""
+WITH {PARSED_READINGS_CTE.strip()}
+SELECT sensor_id, ts, registration, velocity FROM valid_pzs WHERE sensor_id = 182
+"""
+
+POSITIVE_SPEED_READINGS_SQL = f"""
+WITH {PARSED_READINGS_CTE.strip()}
+SELECT sensor_id, ts, registration, velocity FROM valid_pzs WHERE velocity > 0
+"""
+
+READINGS_WITH_POSITIONS_SQL = f"""
+WITH {PARSED_READINGS_CTE.strip()}
+SELECT v.sensor_id, time_bucket(INTERVAL 15 MINUTE, v.ts, TIMESTAMP '1970-01-01') AS ts, v.registration, v.velocity,
+       g.latitude, g.longitude
+FROM valid_pzs v JOIN sensor_gps g ON g.sensor_id = v.sensor_id
+"""
+
+READINGS_WITH_HOUR_WEATHER_SQL = f"""
+WITH {PARSED_READINGS_CTE.strip()}, {WEATHER_CTE.strip()},
+b AS (SELECT sensor_id, time_bucket(INTERVAL 15 MINUTE, ts, TIMESTAMP '1970-01-01') AS ts, registration, velocity FROM valid_pzs)
+SELECT b.sensor_id, b.ts, b.registration, b.velocity, w.temperature, w.rainfall
+FROM b LEFT JOIN weather w ON date_trunc('hour', b.ts) = date_trunc('hour', w.weather_ts)
+"""
+
+BUCKET_MEASURES_SQL = f"""
+WITH {PARSED_READINGS_CTE.strip()},
+b AS (SELECT sensor_id, time_bucket(INTERVAL 15 MINUTE, ts, TIMESTAMP '1970-01-01') AS ts, registration, velocity FROM valid_pzs)
+SELECT sensor_id, ts, CAST(sum(registration) AS BIGINT) AS registration, count(*) AS readings,
+       avg(velocity) FILTER (WHERE velocity > 0) AS velocity
+FROM b GROUP BY sensor_id, ts
+"""
+
+DISTINCT_PZS_SENSORS_SQL = "SELECT DISTINCT sensor_id FROM pzs_readings ORDER BY sensor_id"
+
+PARSED_READING_TIMES_SQL = f"""
+WITH {PARSED_READINGS_CTE.strip()}
+SELECT sensor_id, reading_time, ts FROM pzs
+"""
+
+BUCKETED_READING_TIMES_SQL = f"""
+WITH {PARSED_READINGS_CTE.strip()}
+SELECT sensor_id, ts, time_bucket(INTERVAL 15 MINUTE, ts, TIMESTAMP '1970-01-01') AS bucket FROM valid_pzs
+"""
+
+READING_HOURS_SQL = f"""
+WITH {PARSED_READINGS_CTE.strip()},
+b AS (SELECT sensor_id, time_bucket(INTERVAL 15 MINUTE, ts, TIMESTAMP '1970-01-01') AS ts FROM valid_pzs)
+SELECT sensor_id, ts, date_trunc('hour', ts) AS hour FROM b
+"""
+
+READING_SPAN_CALENDAR_SQL = f"""
+WITH {PARSED_READINGS_CTE.strip()},
+bounds AS (
+  SELECT min(time_bucket(INTERVAL 15 MINUTE, ts, TIMESTAMP '1970-01-01')) AS lo,
+         max(time_bucket(INTERVAL 15 MINUTE, ts, TIMESTAMP '1970-01-01')) AS hi
+  FROM valid_pzs
+)
+SELECT lo + i * INTERVAL 15 MINUTE AS ts
+FROM bounds, range(CAST((epoch(hi) - epoch(lo)) / 900 AS BIGINT) + 1) AS t(i)
+"""
+
+
+def operator_oracle_queries() -> dict[str, str]:
+    """Operator query name to DuckDB SQL."""
+    return {
+        "scan_pzs": VALID_PZS_READINGS_SQL,
+        "scan_aba": VALID_ABA_READINGS_SQL,
+        "scan_readings": BOTH_LAYOUT_READINGS_SQL,
+        "scan_gps": GPS_LOOKUP_SQL,
+        "scan_temperature": VALID_TEMPERATURE_SQL,
+        "scan_rainfall": VALID_RAINFALL_SQL,
+        "project_columns": VALID_PZS_READINGS_SQL,
+        "filter_sensor": STATION_182_READINGS_SQL,
+        "filter_positive_speed": POSITIVE_SPEED_READINGS_SQL,
+        "default_columns": VALID_ABA_READINGS_SQL,
+        "join_weather_series": MERGED_WEATHER_SQL,
+        "join_gps": READINGS_WITH_POSITIONS_SQL,
+        "join_weather_hour": READINGS_WITH_HOUR_WEATHER_SQL,
+        "join_bucket_speed": NETWORK_PZS_FEATURES_SQL,
+        "agg_registration": BUCKET_MEASURES_SQL,
+        "agg_reading_count": BUCKET_MEASURES_SQL,
+        "agg_mean_speed": BUCKET_MEASURES_SQL,
+        "distinct_sensors": DISTINCT_PZS_SENSORS_SQL,
+        "sort_by_time": NETWORK_PZS_FEATURES_SQL,
+        "preview_first_200": EARLIEST_200_FEATURES_SQL,
+        "parse_timestamp": PARSED_READING_TIMES_SQL,
+        "time_bucket": BUCKETED_READING_TIMES_SQL,
+        "next_bucket": BUCKET_BOUNDS_SQL,
+        "hour_key": READING_HOURS_SQL,
+        "completeness_pct": NETWORK_PZS_FEATURES_SQL,
+        "speed_fallback": NETWORK_PZS_FEATURES_SQL,
+        "epoch_millis": NETWORK_PZS_FEATURES_EPOCH_MILLIS_SQL,
+        "bucket_calendar": READING_SPAN_CALENDAR_SQL,
+        "summarize_buckets": NETWORK_PZS_FEATURES_SQL,
+        "feature_table": STATION_182_FEATURES_SQL,
+    }

@@ -4,7 +4,8 @@ import pytest
 
 from loopline.plans import feature_reports as fr
 from loopline.plans import input_reports as ir
-from loopline.plans.oracles import oracle_queries
+from loopline.plans import operator_reports as op
+from loopline.plans.oracles import operator_oracle_queries, oracle_queries
 from tests.compare import assert_same_rows
 
 QUERY_FUNCTIONS = {
@@ -41,9 +42,21 @@ QUERY_FUNCTIONS = {
     "daily_bucket_coverage": ir.daily_bucket_coverage,
     "hourly_network_volume": ir.hourly_network_volume,
     "approx_distinct_sensors_per_day": ir.approx_distinct_sensors_per_day,
+    "scan_readings": op.scanned_readings_both_layouts,
+    "filter_sensor": op.station_182_readings,
+    "filter_positive_speed": op.positive_speed_readings,
+    "join_gps": op.readings_with_positions,
+    "join_weather_hour": op.readings_with_hour_weather,
+    "agg_registration": op.bucket_measures,
+    "distinct_sensors": op.distinct_pzs_sensors,
+    "sort_by_time": op.network_table_in_time_order,
+    "parse_timestamp": op.parsed_reading_times,
+    "time_bucket": op.bucketed_reading_times,
+    "hour_key": op.reading_hours,
+    "bucket_calendar": op.reading_span_calendar,
 }
 
-SQL = oracle_queries()
+SQL = {**oracle_queries(), **operator_oracle_queries()}
 
 # Single-station jobs fail on a null or unreadable time of the station; the
 # odd tables carry such rows for both stations.
@@ -60,3 +73,33 @@ def test_query_matches_sql(spark, test_data_dir, name, scale):
             QUERY_FUNCTIONS[name](spark, data_dir).collect()
         return
     assert_same_rows(QUERY_FUNCTIONS[name](spark, data_dir), data_dir, SQL[name])
+
+
+def _null_safe_key(row):
+    return tuple((x is None, x) for x in row)
+
+
+def _parse_csv_field(text):
+    if text == "null":
+        return None
+    return text
+
+
+@pytest.mark.slow
+def test_csv_export_round_trips_the_network_table(spark, test_data_dir, tmp_path):
+    import datetime as dt
+
+    spark.sparkContext.setCheckpointDir(str(tmp_path))
+    data_dir = f"{test_data_dir}/sf0.001"
+    lines = op.feature_csv_lines(spark, data_dir).collect()
+    table = fr.feature_table_network_pzs(spark, data_dir).collect()
+    assert len(lines) == len(table)
+    parsed = []
+    for r in lines:
+        f = [_parse_csv_field(x) for x in r.line.split(",")]
+        assert len(f) == 9 and r.folder == f"sensor_PZS_{f[0]}"
+        ts = dt.datetime.strptime(f[1], "%Y-%m-%d %H:%M:%S.%f")
+        num = [None if x is None else float(x) for x in f[2:]]
+        parsed.append((int(f[0]), ts, *num))
+    expected = [(r.sensor_id, r.ts, *[None if v is None else float(v) for v in list(r)[2:]]) for r in table]
+    assert sorted(parsed, key=_null_safe_key) == sorted(expected, key=_null_safe_key)
