@@ -24,9 +24,6 @@ from loopline.functions.time import (
 )
 from loopline.operators.sizing import broadcast_if_small
 
-BUCKETS_PER_DAY_15 = 96
-
-
 def tag_layout(raw_by_layout: Mapping[str, DataFrame], columns: list[str] | None = None) -> DataFrame:
     """Union raw tables of several layouts with a ``layout`` column in front."""
     parts = []
