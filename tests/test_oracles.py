@@ -103,3 +103,20 @@ def test_csv_export_round_trips_the_network_table(spark, test_data_dir, tmp_path
         parsed.append((int(f[0]), ts, *num))
     expected = [(r.sensor_id, r.ts, *[None if v is None else float(v) for v in list(r)[2:]]) for r in table]
     assert sorted(parsed, key=_null_safe_key) == sorted(expected, key=_null_safe_key)
+
+
+@pytest.mark.slow
+def test_network_table_is_the_union_of_station_tables(spark, test_data_dir):
+    from loopline.plans.feature_table import feature_table
+
+    data_dir = f"{test_data_dir}/sf0.001"
+    inputs = fr.inputs_for(spark, data_dir, "PZS")
+    network = fr.feature_table_network_pzs(spark, data_dir)
+    sensors = sorted(r.sensor_id for r in network.select("sensor_id").distinct().collect())
+    union = None
+    for sensor in sensors:
+        one = feature_table(inputs, "PZS", 15, sensor, strict_times=False)
+        union = one if union is None else union.unionByName(one)
+    assert sorted(map(tuple, network.collect()), key=_null_safe_key) == sorted(
+        map(tuple, union.collect()), key=_null_safe_key
+    )
