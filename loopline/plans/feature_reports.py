@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from loopline.functions.time import epoch_millis
 from loopline.operators.calendar import with_empty_buckets
 from loopline.operators.enrich import bucket_readings, enrich_readings, merge_weather
+from loopline.operators.profiles import hourly_profile, station_outages
 from loopline.operators.ranking import peak_buckets, ranked_preview
 from loopline.operators.summarize import FEATURE_COLUMNS, bucket_partials, order_by_time, summarize_buckets
 from loopline.operators.weather_effects import speed_by_rain
@@ -146,3 +147,19 @@ def speed_by_rain_pzs(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     bucketed = bucket_readings(scan_readings(t.raw_readings("PZS"), "PZS"), MINUTES)
     return speed_by_rain(bucketed, t.gps(), merge_weather(t.temperature(), t.rainfall()))
+
+
+def _pzs_partials(spark: SparkSession, data_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    readings = scan_readings(Tables(spark, data_dir).raw_readings("PZS"), "PZS")
+    return bucket_partials(bucket_readings(readings, MINUTES))
+
+
+def station_outages_pzs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of empty 15-minute buckets inside each counting station's reporting span."""
+    return station_outages(_pzs_partials(spark, data_dir), MINUTES)
+
+
+def hourly_profile_pzs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each counting station's mean bucket volume and mean positive speed by UTC hour of day."""
+    return hourly_profile(_pzs_partials(spark, data_dir))

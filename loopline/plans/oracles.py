@@ -437,6 +437,29 @@ FROM bounds, range(CAST((epoch(hi) - epoch(lo)) / 900 AS BIGINT) + 1) AS t(i)
 """
 
 
+STATION_OUTAGES_SQL = f"""
+WITH {PARSED_READINGS_CTE.strip()},
+b AS (SELECT DISTINCT sensor_id, time_bucket(INTERVAL 15 MINUTE, ts, TIMESTAMP '1970-01-01') AS ts FROM valid_pzs),
+n AS (SELECT sensor_id, ts, lead(ts) OVER (PARTITION BY sensor_id ORDER BY ts) AS next_ts FROM b)
+SELECT sensor_id, ts + INTERVAL 15 MINUTE AS gap_start, next_ts AS gap_end,
+       CAST((epoch(next_ts) - epoch(ts)) / 900 - 1 AS BIGINT) AS missing_buckets
+FROM n WHERE next_ts > ts + INTERVAL 15 MINUTE
+"""
+
+HOURLY_PROFILE_SQL = f"""
+WITH {PARSED_READINGS_CTE.strip()},
+b AS (
+  SELECT sensor_id, time_bucket(INTERVAL 15 MINUTE, ts, TIMESTAMP '1970-01-01') AS ts,
+         sum(registration) AS volume, sum(velocity) FILTER (WHERE velocity > 0) AS speed_sum,
+         count(velocity) FILTER (WHERE velocity > 0) AS speed_n
+  FROM valid_pzs GROUP BY 1, 2
+)
+SELECT sensor_id, CAST(hour(ts) AS INT) AS hour_of_day, count(*) AS buckets, avg(volume) AS mean_volume,
+       sum(speed_sum) / sum(speed_n) AS mean_speed
+FROM b GROUP BY 1, 2
+"""
+
+
 def operator_oracle_queries() -> dict[str, str]:
     """Operator query name to DuckDB SQL."""
     return {
@@ -470,4 +493,6 @@ def operator_oracle_queries() -> dict[str, str]:
         "bucket_calendar": READING_SPAN_CALENDAR_SQL,
         "summarize_buckets": NETWORK_PZS_FEATURES_SQL,
         "feature_table": STATION_182_FEATURES_SQL,
+        "station_outages": STATION_OUTAGES_SQL,
+        "hourly_profile": HOURLY_PROFILE_SQL,
     }

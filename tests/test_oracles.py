@@ -54,6 +54,8 @@ QUERY_FUNCTIONS = {
     "time_bucket": op.bucketed_reading_times,
     "hour_key": op.reading_hours,
     "bucket_calendar": op.reading_span_calendar,
+    "station_outages": fr.station_outages_pzs,
+    "hourly_profile": fr.hourly_profile_pzs,
 }
 
 SQL = {**oracle_queries(), **operator_oracle_queries()}
