@@ -263,12 +263,14 @@ def distinct_sensors_per_day(readings: DataFrame) -> DataFrame:
     return per_sensor.groupBy("day").agg(F.sum("n").alias("readings"), F.count(F.lit(1)).alias("sensors"))
 
 
-def speed_quantiles(readings: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def speed_quantiles(readings: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Approximate median and 95th percentile of positive speeds per station.
 
     ``percentile_approx`` merges mergeable quantile summaries map-side, so a
     busy station's values are never gathered in one place; its rank error is
-    at most ``1 / accuracy`` of the value count.
+    at most ``1 / accuracy`` of the value count (0.1% by default, a tenth of
+    the 1% a speed profile needs). The summaries, and so the final merge for a
+    busy station, shrink in proportion to the accuracy.
     """
     positive = readings.where(F.col("velocity") > 0)
     q = F.percentile_approx("velocity", [0.5, 0.95], accuracy)
