@@ -6,6 +6,8 @@ depend on the session time zone: all times are treated as UTC.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -107,3 +109,9 @@ def hours_between(later: Column | str, earlier: Column | str) -> Column:
     """Exact difference ``later - earlier`` in hours, as a double."""
     micros = F.unix_micros(_as_col(later)) - F.unix_micros(_as_col(earlier))
     return micros.cast("double") / F.lit(3_600_000_000.0)
+
+
+def utc_text_millis(text: str) -> int:
+    """Epoch milliseconds of ``yyyy-MM-dd HH:mm:ss`` UTC text, for plan constants."""
+    moment = datetime.strptime(text, "%Y-%m-%d %H:%M:%S").replace(tzinfo=timezone.utc)
+    return int(moment.timestamp() * 1000)

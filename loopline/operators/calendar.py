@@ -1,13 +1,11 @@
-"""Regular bucket series: fill the buckets of active days that had no reading."""
+"""Bucket calendars: regular series for active days, and every bucket of a period."""
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loopline.functions.time import MILLIS_PER_DAY, MILLIS_PER_MINUTE, hour_start
+from loopline.functions.time import MILLIS_PER_DAY, MILLIS_PER_MINUTE, hour_start, utc_text_millis
 from loopline.operators.enrich import weather_by_hour
 from loopline.operators.sizing import broadcast_if_small
 from loopline.operators.summarize import FEATURE_COLUMNS
@@ -72,21 +70,16 @@ def with_empty_buckets(
     return features.select(*FEATURE_COLUMNS).unionByName(filled)
 
 
-def bucket_calendar(spark, first: str, last: str, minutes: int) -> DataFrame:
+def bucket_calendar(spark: SparkSession, first: str, last: str, minutes: int) -> DataFrame:
     """Every bucket start from the bucket holding ``first`` to the one holding ``last``.
 
     Times are ``yyyy-MM-dd HH:mm:ss`` UTC text. Left-joining readings or
     feature rows onto this table shows the buckets that had no reading.
     """
     step = minutes * MILLIS_PER_MINUTE
-    lo = _utc_millis(first)
-    hi = _utc_millis(last)
+    lo = utc_text_millis(first)
+    hi = utc_text_millis(last)
     lo -= lo % step
     hi -= hi % step
     n = (hi - lo) // step + 1
     return spark.range(n).select(F.timestamp_millis(F.lit(lo) + F.col("id") * F.lit(step)).alias("ts"))
-
-
-def _utc_millis(text: str) -> int:
-    moment = datetime.strptime(text, "%Y-%m-%d %H:%M:%S").replace(tzinfo=timezone.utc)
-    return int(moment.timestamp() * 1000)

@@ -1,20 +1,19 @@
 """Data-quality reports over raw readings, positions and weather series.
 
-Each report is one or two grouped aggregations. Distinct counts are computed in
-two steps (group by the finer key, then count groups), so a busy station never
-funnels its rows into one task and every count is exact.
+Each report is one or two grouped aggregations with map-side partial
+aggregation. Distinct counts are taken after a first, finer grouping (by
+station and hour, day, lane or position), so a busy station never funnels its
+raw rows into one task, and every count is exact.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loopline.functions.time import (
-    MILLIS_PER_HOUR,
     hour_start,
     hours_between,
     next_bucket,
@@ -22,8 +21,10 @@ from loopline.functions.time import (
     time_bucket,
     utc_date,
 )
+from loopline.operators.calendar import bucket_calendar
 from loopline.operators.sizing import broadcast_if_small
 
+
 def tag_layout(raw_by_layout: Mapping[str, DataFrame], columns: list[str] | None = None) -> DataFrame:
     """Union raw tables of several layouts with a ``layout`` column in front."""
     parts = []
@@ -95,15 +96,7 @@ def hour_calendar(spark: SparkSession, first_hour: str, last_hour: str) -> DataF
 
     Hours are given as ``yyyy-MM-dd HH:mm:ss`` UTC text.
     """
-    lo = _utc_millis(first_hour)
-    hi = _utc_millis(last_hour)
-    n = (hi - lo) // MILLIS_PER_HOUR + 1
-    return spark.range(n).select(F.timestamp_millis(F.lit(lo) + F.col("id") * F.lit(MILLIS_PER_HOUR)).alias("hour"))
-
-
-def _utc_millis(text: str) -> int:
-    moment = datetime.strptime(text, "%Y-%m-%d %H:%M:%S").replace(tzinfo=timezone.utc)
-    return int(moment.timestamp() * 1000)
+    return bucket_calendar(spark, first_hour, last_hour, 60).withColumnRenamed("ts", "hour")
 
 
 def weather_hours_missing(
