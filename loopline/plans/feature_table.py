@@ -10,15 +10,16 @@ from __future__ import annotations
 
 import logging
 import os
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from loopline.functions.time import parse_reading_time, validate_minutes
+from loopline.functions.time import validate_minutes
 from loopline.operators.enrich import bucket_readings, merge_weather
 from loopline.operators.summarize import bucket_partials, order_by_time, summarize_buckets
 from loopline.session import ensure_utc
+from loopline.sinks.files import remove_own, rename
 from loopline.sinks.text import write_feature_csv, write_feature_csv_per_sensor
 from loopline.sources.readings import (
     filter_sensors,
@@ -144,9 +145,11 @@ class FeatureJobParams:
 def run_feature_job(spark: SparkSession, params: FeatureJobParams, fmt: str = "parquet", show: bool = True) -> str:
     """Build one station's feature table, show its first rows and write it as CSV.
 
-    Fails before writing anything if a reading of the station has a null or
-    unreadable time, or if the output folder already exists. Returns the
-    output folder.
+    Fails, with nothing written, if a reading of the station has a null or
+    unreadable time, or if the output folder already exists. The station's
+    readings are read once: a bad time stops the query itself, and the CSV is
+    written to a staging folder that is moved into place only on success.
+    Returns the output folder.
     """
     params = params.validated()
     ensure_utc(spark)
@@ -156,20 +159,25 @@ def run_feature_job(spark: SparkSession, params: FeatureJobParams, fmt: str = "p
     inputs = read_inputs(
         spark, params.readings_path, params.layout, params.gps_path, params.temperature_path, params.rainfall_path, fmt
     )
-    kept = filter_sensors(inputs.readings, params.sensor_id)
-    bad = kept.where(parse_reading_time(F.col("reading_time")).isNull()).limit(1).count()
-    if bad:
-        raise ValueError(f"sensor {params.sensor_id} has readings with a null or invalid time; nothing written")
-    features = order_by_time(feature_table(inputs, params.layout, params.minutes, params.sensor_id, strict_times=False))
+    features = order_by_time(feature_table(inputs, params.layout, params.minutes, params.sensor_id, strict_times=True))
+    staging = f"{params.target_path.rstrip('/')}/_staging_{uuid.uuid4().hex}"
     # One station's table is bounded by its number of buckets; keeping it for
     # the preview and the write avoids reading the raw input twice.
     features = features.persist()
     try:
         if show:
             features.show(PREVIEW_ROWS, truncate=False)
-        write_feature_csv(features, out)
+        write_feature_csv(features, f"{staging}/table")
+        rename(spark, f"{staging}/table", out)
+    except Exception as err:
+        if "invalid reading time" in str(err):
+            raise ValueError(
+                f"sensor {params.sensor_id} has readings with a null or invalid time; nothing written"
+            ) from err
+        raise
     finally:
         features.unpersist()
+        remove_own(spark, staging)
     log.info("feature table written to %s", out)
     return out
 

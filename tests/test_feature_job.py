@@ -79,6 +79,7 @@ def test_golden_pzs_output(spark, tmp_path):
     out, lines = run(spark, tmp_path)
     assert out.endswith("sensor_PZS_182")
     assert lines == EXPECTED_182
+    assert os.listdir(tmp_path / "out") == ["sensor_PZS_182"]
 
 
 def test_aba_layout_has_zero_volume(spark, tmp_path):
@@ -145,7 +146,7 @@ def test_invalid_time_fails_before_writing(spark, tmp_path):
     target.mkdir()
     with pytest.raises(ValueError, match="invalid time"):
         run_feature_job(spark, params(paths, target), fmt="csv", show=False)
-    assert not (target / "sensor_PZS_182").exists()
+    assert os.listdir(target) == []
 
 
 @pytest.mark.parametrize("layout,minutes", [("XYZ", 15), ("PZS", 0), ("PZS", 60)])
