@@ -118,12 +118,20 @@ def null_feature_rows(features: DataFrame) -> DataFrame:
 def write_libsvm(spark: SparkSession, features: DataFrame, target: str, layout: str, sensor_id: int, label) -> str:
     """Write LIBSVM lines to ``<target>/sensor_<LAYOUT>_<id>.libsvm``.
 
-    Checks for null features first and writes nothing if one is found.
+    A null feature stops the query; the lines go to a staging folder that is
+    moved into place only on success, so a failed export writes nothing.
     """
     out = f"{target.rstrip('/')}/sensor_{layout.upper()}_{sensor_id}.libsvm"
     if path_exists(spark, out):
         raise FileExistsError(f"output folder already exists: {out}")
-    if null_feature_rows(features).limit(1).count():
-        raise ValueError("a feature row has a null feature; nothing written")
-    libsvm_lines(features, label).write.mode("errorifexists").text(out)
+    staging = f"{target.rstrip('/')}/_staging_{uuid.uuid4().hex}"
+    try:
+        libsvm_lines(features, label).write.mode("errorifexists").text(f"{staging}/lines")
+        rename(spark, f"{staging}/lines", out)
+    except Exception as err:
+        if "a feature is null" in str(err):
+            raise ValueError("a feature row has a null feature; nothing written") from err
+        raise
+    finally:
+        remove_own(spark, staging)
     return out
