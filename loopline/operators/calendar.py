@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loopline.functions.time import MILLIS_PER_DAY, MILLIS_PER_MINUTE, hour_start, utc_text_millis
-from loopline.operators.enrich import weather_by_hour
-from loopline.operators.sizing import broadcast_if_small
-from loopline.operators.summarize import FEATURE_COLUMNS
+from loopline.operators.summarize import FEATURE_COLUMNS, Dimensions
 
 
 def empty_day_buckets(partials: DataFrame, minutes: int) -> DataFrame:
@@ -39,18 +37,18 @@ def empty_day_buckets(partials: DataFrame, minutes: int) -> DataFrame:
     )
 
 
-def with_empty_buckets(
-    features: DataFrame, partials: DataFrame, gps: DataFrame, weather: DataFrame, minutes: int
-) -> DataFrame:
+def with_empty_buckets(features: DataFrame, partials: DataFrame, dims: Dimensions, minutes: int) -> DataFrame:
     """The feature table plus one row per position and weather pair for each empty bucket.
 
     Only days on which a station with a position has a valid reading are
     filled. Empty buckets carry null volume, speed 0.0 and completeness 0.
+    The distinct positions and weather pairs come from the dimension tables
+    the feature rows were joined with, which are already size-checked.
     """
-    positions = broadcast_if_small(gps.select("sensor_id", "latitude", "longitude").distinct())
-    placed = partials.join(broadcast_if_small(gps.select("sensor_id").distinct()), "sensor_id", "left_semi")
+    positions = F.broadcast(dims.positions.select("sensor_id", "latitude", "longitude"))
+    placed = partials.join(F.broadcast(dims.positions.select("sensor_id").distinct()), "sensor_id", "left_semi")
     empty = empty_day_buckets(placed, minutes)
-    hourly = broadcast_if_small(weather_by_hour(weather).distinct())
+    hourly = F.broadcast(dims.hourly.select("hour", "temperature", "rainfall"))
     filled = (
         empty.join(positions, "sensor_id", "inner")
         .withColumn("hour", hour_start(F.col("ts")))

@@ -14,7 +14,7 @@ from loopline.operators.calendar import with_empty_buckets
 from loopline.operators.enrich import bucket_readings, enrich_readings, merge_weather
 from loopline.operators.profiles import hourly_profile, station_outages
 from loopline.operators.ranking import peak_buckets, ranked_preview
-from loopline.operators.summarize import FEATURE_COLUMNS, bucket_partials, order_by_time, summarize_buckets
+from loopline.operators.summarize import FEATURE_COLUMNS, Dimensions, bucket_partials, order_by_time, summarize_buckets
 from loopline.operators.weather_effects import speed_by_rain
 from loopline.plans.feature_table import FeatureInputs, feature_table
 from loopline.session import ensure_utc
@@ -122,10 +122,9 @@ def feature_table_with_empty_buckets(spark: SparkSession, data_dir: str) -> Data
     t = Tables(spark, data_dir)
     readings = scan_readings(t.raw_readings("PZS"), "PZS")
     partials = bucket_partials(bucket_readings(readings, MINUTES))
-    weather = merge_weather(t.temperature(), t.rainfall())
-    gps = t.gps()
-    features = summarize_buckets(partials, gps, weather, MINUTES)
-    return with_empty_buckets(features, partials, gps, weather, MINUTES)
+    dims = Dimensions(t.gps(), merge_weather(t.temperature(), t.rainfall()))
+    features = summarize_buckets(partials, None, None, MINUTES, dims=dims)
+    return with_empty_buckets(features, partials, dims, MINUTES)
 
 
 def libsvm_export(spark: SparkSession, data_dir: str) -> DataFrame:
