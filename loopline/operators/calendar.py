@@ -46,8 +46,9 @@ def with_empty_buckets(features: DataFrame, partials: DataFrame, dims: Dimension
     the feature rows were joined with, which are already size-checked.
     """
     positions = F.broadcast(dims.positions.select("sensor_id", "latitude", "longitude"))
-    placed = partials.join(F.broadcast(dims.positions.select("sensor_id").distinct()), "sensor_id", "left_semi")
-    empty = empty_day_buckets(placed, minutes)
+    # Stations without a position fall out at the position join; reading the
+    # same partials as the feature rows lets Spark reuse their shuffle.
+    empty = empty_day_buckets(partials, minutes)
     hourly = F.broadcast(dims.hourly.select("hour", "temperature", "rainfall"))
     filled = (
         empty.join(positions, "sensor_id", "inner")

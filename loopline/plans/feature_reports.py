@@ -17,7 +17,7 @@ from loopline.operators.ranking import peak_buckets, ranked_preview
 from loopline.operators.summarize import FEATURE_COLUMNS, Dimensions, bucket_partials, order_by_time, summarize_buckets
 from loopline.operators.weather_effects import speed_by_rain
 from loopline.plans.feature_table import FeatureInputs, feature_table
-from loopline.session import ensure_utc
+from loopline.session import checkpoint_dir, ensure_utc
 from loopline.sinks.text import libsvm_lines
 from loopline.sources.readings import scan_readings
 from loopline.sources.tables import Tables
@@ -117,11 +117,17 @@ def peak_buckets_top5(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_table_with_empty_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Regular 15-minute series per counting station and active day, empty buckets filled."""
+    """Regular 15-minute series per counting station and active day, empty buckets filled.
+
+    The bucket partials feed both the feature rows and the empty-slot search,
+    so they are written once to the shared checkpoint folder; the raw
+    readings, many times larger, are scanned only once.
+    """
     ensure_utc(spark)
+    checkpoint_dir(spark)
     t = Tables(spark, data_dir)
     readings = scan_readings(t.raw_readings("PZS"), "PZS")
-    partials = bucket_partials(bucket_readings(readings, MINUTES))
+    partials = bucket_partials(bucket_readings(readings, MINUTES)).checkpoint(eager=True)
     dims = Dimensions(t.gps(), merge_weather(t.temperature(), t.rainfall()))
     features = summarize_buckets(partials, None, None, MINUTES, dims=dims)
     return with_empty_buckets(features, partials, dims, MINUTES)
