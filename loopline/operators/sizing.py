@@ -11,15 +11,18 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, keep: bool = True) -> DataFrame:
     """Hint a broadcast join for ``df`` only when it has at most ``max_rows`` rows.
 
     The check stops counting after ``max_rows + 1`` rows, so it is bounded on
-    a large table. A small table is kept from the check, so the join reuses it
-    instead of computing it a second time. Above the limit the kept part is
-    released and the table is returned unhinted, and Spark plans a shuffle
-    join.
+    a large table. With ``keep`` a small table is kept from the check, so the
+    join reuses it instead of computing it a second time; pass ``keep=False``
+    for cheap tables built again and again (one per micro-batch). Above the
+    limit the kept part is released and the table is returned unhinted, and
+    Spark plans a shuffle join.
     """
+    if not keep:
+        return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
     kept = df.persist()
     if kept.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(kept)
