@@ -239,3 +239,32 @@ def test_command_line_runs_the_station_job(spark, tmp_path):
     bad_layout = list(args)
     bad_layout[4] = "XYZ"
     assert main(bad_layout) == 2
+
+
+def test_busy_station_is_split_over_part_files_in_time_order(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    # Made-up feature rows: station 1 has far more buckets than station 2.
+    rows = spark.range(4000).select(
+        F.when(F.col("id") < 3800, F.lit(1)).otherwise(F.lit(2)).cast("int").alias("sensor_id"),
+        F.timestamp_millis(F.lit(1230768000000) + (F.col("id") % 3800) * F.lit(900000)).alias("ts"),
+        F.col("id").alias("registration"),
+        F.lit(50.0).alias("velocity"),
+        F.lit(0.0).alias("rainfall"),
+        F.lit(1.0).alias("temperature"),
+        F.lit(52.5).alias("latitude"),
+        F.lit(13.4).alias("longitude"),
+        F.lit(100).cast("long").alias("completeness"),
+    ).repartition(8)
+    # Small test data would be coalesced into one partition; real volumes are
+    # not, so coalescing is switched off to see the split.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_feature_csv_per_sensor(spark, rows, str(tmp_path / "net"), "PZS")
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    folder = tmp_path / "net" / "sensor_PZS_1"
+    parts = sorted(glob.glob(str(folder / "part-*")))
+    assert len(parts) > 1
+    times = [line.split(",")[1] for line in read_output(str(folder))]
+    assert len(times) == 3800 and times == sorted(times)
