@@ -1,4 +1,4 @@
-"""Command line: ``spark-submit -m loopline <command> ...`` or ``python -m loopline <command> ...``.
+"""Command line: ``python -m loopline <command> ...`` (``scripts/loopline_job.py`` under spark-submit).
 
 Commands:
 
