@@ -37,17 +37,26 @@ def write_feature_csv(features: DataFrame, path: str) -> None:
     _csv_writer(features).csv(path)
 
 
-def write_feature_csv_per_sensor(spark: SparkSession, features: DataFrame, target: str, layout: str) -> list[str]:
+def write_feature_csv_per_sensor(
+    spark: SparkSession, features: DataFrame, target: str, layout: str, move_into_place: bool = True
+) -> list[str]:
     """Write each station's rows, ordered by time, to ``<target>/sensor_<LAYOUT>_<id>``.
 
     Rows are range-partitioned on (station, time), so a busy station is split
     over several tasks while every part file stays in time order; part files
     read in name order give the station's rows in time order. The partitioned
     write lands in a staging folder whose station folders are then moved into
-    place. Returns the written folders.
+    place, one metadata rename each. On object stores, where a rename copies
+    the data, ``move_into_place=False`` writes straight to
+    ``<target>/sensor=<id>`` instead. Returns the written folders.
     """
     ensure_utc(spark)
     layout = layout.upper()
+    if not move_into_place:
+        ordered = features.withColumn("sensor", F.col("sensor_id"))
+        ordered = ordered.repartitionByRange("sensor", "ts").sortWithinPartitions("sensor", "ts")
+        _csv_writer(ordered).partitionBy("sensor").csv(target)
+        return [f"{target.rstrip('/')}/{name}" for name in sorted(list_dirs(spark, target)) if name.startswith("sensor=")]
     staging = f"{target.rstrip('/')}/_staging_{uuid.uuid4().hex}"
     tagged = features.withColumn("sensor", F.col("sensor_id"))
     ordered = tagged.repartitionByRange("sensor", "ts").sortWithinPartitions("sensor", "ts")

@@ -268,3 +268,13 @@ def test_busy_station_is_split_over_part_files_in_time_order(spark, tmp_path):
     assert len(parts) > 1
     times = [line.split(",")[1] for line in read_output(str(folder))]
     assert len(times) == 3800 and times == sorted(times)
+
+
+def test_per_sensor_write_without_moves_keeps_spark_layout(spark, tmp_path):
+    paths = write_inputs(str(tmp_path))
+    inputs = read_inputs(spark, paths["readings"], "PZS", paths["gps"], paths["temperature"], paths["rainfall"], "csv")
+    written = write_feature_csv_per_sensor(
+        spark, feature_table(inputs, "PZS", 15, None), str(tmp_path / "net"), "PZS", move_into_place=False
+    )
+    assert [os.path.basename(w) for w in written] == ["sensor=182", "sensor=183"]
+    assert read_output(str(tmp_path / "net" / "sensor=182")) == EXPECTED_182
