@@ -18,6 +18,8 @@ from __future__ import annotations
 import argparse
 import sys
 
+from pyspark.errors import AnalysisException
+
 from loopline.plans.feature_table import FeatureJobParams, run_feature_job, run_network_job
 from loopline.plans.ingest import run_ingest_job
 from loopline.session import build_session
@@ -78,6 +80,10 @@ def main(argv: list[str] | None = None) -> int:
     except (ValueError, FileExistsError) as err:
         print(f"loopline: {err}", file=sys.stderr)
         return 2
+    except AnalysisException as err:
+        # A missing input path is a usage error, reported before anything is written.
+        print(f"loopline: {str(err).splitlines()[0]}", file=sys.stderr)
+        return 2
     return 0
 
 

@@ -239,6 +239,10 @@ def test_command_line_runs_the_station_job(spark, tmp_path):
     bad_layout = list(args)
     bad_layout[4] = "XYZ"
     assert main(bad_layout) == 2
+    missing = list(args)
+    missing[3] = str(tmp_path / "no-such-readings")
+    missing[5] = str(tmp_path / "cli2")
+    assert main(missing) == 2
 
 
 def test_busy_station_is_split_over_part_files_in_time_order(spark, tmp_path):
