@@ -18,26 +18,18 @@ GPS_SCHEMA = T.StructType(
     ]
 )
 
-TEMPERATURE_SCHEMA = T.StructType(
-    [
-        T.StructField("datum", T.StringType()),
-        T.StructField("wert", T.DoubleType()),
-        T.StructField("qn", T.IntegerType()),
-    ]
-)
+# Names of the observation time and value columns in the weather series.
+OBSERVATION_TIME_COLUMN = "datum"
+OBSERVATION_VALUE_COLUMN = "wert"
 
-RAINFALL_SCHEMA = T.StructType(
+# The two columns the jobs read from either Parquet series, bound by name.
+OBSERVATION_SCHEMA = T.StructType(
     [
-        T.StructField("qn", T.IntegerType()),
-        T.StructField("wert", T.DoubleType()),
-        T.StructField("datum", T.StringType()),
+        T.StructField(OBSERVATION_TIME_COLUMN, T.StringType()),
+        T.StructField(OBSERVATION_VALUE_COLUMN, T.DoubleType()),
     ]
 )
 
-# Names of the observation time and value columns in the weather series.
-OBSERVATION_TIME_COLUMN = "datum"
-OBSERVATION_VALUE_COLUMN = "wert"
-
 
 def read_gps(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Station positions: ``sensor_id, latitude, longitude``, every row kept.
@@ -61,7 +53,7 @@ def read_weather_series(spark: SparkSession, path: str, name: str, fmt: str = "p
     Rows whose observation time is null or unreadable are dropped.
     """
     if fmt == "parquet":
-        raw = spark.read.parquet(path)
+        raw = spark.read.schema(OBSERVATION_SCHEMA).parquet(path)
     elif fmt == "csv":
         # A CSV schema would bind by position even with a header, so the
         # header names are read as text and cast after selection.
@@ -88,7 +80,7 @@ def read_rainfall(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
 def observation_times(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Valid observation instants of a series with their raw values: ``obs_ts, wert``."""
     if fmt == "parquet":
-        raw = spark.read.parquet(path)
+        raw = spark.read.schema(OBSERVATION_SCHEMA).parquet(path)
     else:
         raw = spark.read.option("header", "true").csv(path)
     observed = raw.select(
