@@ -8,6 +8,8 @@ import pytest
 from loopline.plans.feature_table import FeatureJobParams, feature_table, read_inputs, run_feature_job
 from loopline.sinks.text import libsvm_lines, write_feature_csv_per_sensor, write_libsvm
 
+# A small hand-built case, made up for the test: three stations, one without a
+# position, zero, negative, empty and missing speeds and volumes.
 READINGS = """182,2009-01-01 00:00:00,3,0,0,0,50
 182,2009-01-01 00:00:01,2,0,0,0,61
 182,2009-01-01 00:14:59,0,0,0,0,0

@@ -12,6 +12,7 @@ from loopline.sources.tables import Tables
 
 
 def test_gps_conflicts_count_null_positions_as_values(spark):
+    # Made-up position rows with repeats and null coordinates.
     gps = spark.createDataFrame(
         [(1, 52.5, 13.4), (1, 52.5, 13.4), (2, None, None), (2, None, None), (2, 52.1, None), (3, 52.0, 13.0)],
         "sensor_id INT, latitude DOUBLE, longitude DOUBLE",
@@ -35,6 +36,8 @@ def test_weather_conflicts_treat_text_forms_of_one_instant_alike(spark):
 
 
 def test_repeated_readings_need_every_column_equal(spark):
+    # Made-up deliveries: an exact repeat, a copy differing only in receive
+    # time, and a repeat with null time and source.
     rows = [
         (1, "2009-01-01 00:00:00", "m1", "2009-01-01 01:00:00", "f"),
         (1, "2009-01-01 00:00:00", "m1", "2009-01-01 01:00:00", "f"),

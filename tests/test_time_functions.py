@@ -59,6 +59,7 @@ def test_times_before_1970_floor_downwards(spark):
 
 
 def test_reading_time_validity(spark):
+    # Made-up reading times, including deliberately corrupted ones.
     texts = [
         "2009-01-01 00:00:00",
         "2009-01-01T00:15:00.5",
@@ -87,6 +88,7 @@ def test_reading_time_validity(spark):
 
 
 def test_observation_time_validity(spark):
+    # Made-up observation times, including deliberately corrupted ones.
     texts = ["2010-03-01 05:00", "2010-03-01 05:00:00", "2010-03-01 05:30:00.0", "--", "n/a", "", None, "2010-03-01T05:00"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r.v for r in df.select(parse_observation_time("t").alias("v")).collect()]
