@@ -164,3 +164,21 @@ def test_bucketing_laws(spark, values, minutes):
         assert r.b <= r.t < r.e
         assert r.bb == r.b
         assert r.ms % (minutes * 60_000) == 0
+
+
+def test_day_hours_and_delays(spark):
+    from loopline.functions import day_start, hours_between
+
+    df = spark.createDataFrame([("1969-12-31 23:30:00", "1970-01-02 01:30:00")], "a string, b string").select(
+        parse_reading_time("a").alias("a"), parse_reading_time("b").alias("b")
+    )
+    (row,) = df.select(
+        utc_date("a").alias("day"),
+        day_start(utc_date("a")).alias("midnight"),
+        hour_start("a").alias("hour"),
+        hours_between("b", "a").alias("delay"),
+    ).collect()
+    assert row.day == dt.date(1969, 12, 31)
+    assert row.midnight == ts("1969-12-31 00:00:00")
+    assert row.hour == ts("1969-12-31 23:00:00")
+    assert row.delay == 26.0
