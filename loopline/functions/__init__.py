@@ -8,6 +8,7 @@ from loopline.functions.time import (
     epoch_millis,
     floor_millis,
     hour_start,
+    hour_text,
     hours_between,
     next_bucket,
     parse_observation_time,
@@ -25,6 +26,7 @@ __all__ = [
     "epoch_millis",
     "floor_millis",
     "hour_start",
+    "hour_text",
     "hours_between",
     "next_bucket",
     "parse_observation_time",

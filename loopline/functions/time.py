@@ -89,6 +89,16 @@ def hour_start(ts: Column | str) -> Column:
     return floor_millis(ts, MILLIS_PER_HOUR)
 
 
+def hour_text(ts: Column | str) -> Column:
+    """The UTC hour of ``ts`` as ``yyyy-MM-dd HH`` text, whatever the session zone.
+
+    Shifting the instant by the session zone makes the formatter, which works
+    in the session zone, print the UTC wall clock.
+    """
+    utc_wall_clock = F.to_utc_timestamp(hour_start(ts), F.current_timezone())
+    return F.date_format(utc_wall_clock, "yyyy-MM-dd HH")
+
+
 def utc_date(ts: Column | str) -> Column:
     """The UTC calendar date of ``ts``."""
     days = F.floor(F.unix_millis(_as_col(ts)) / F.lit(MILLIS_PER_DAY)).cast("int")

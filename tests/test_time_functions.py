@@ -182,3 +182,16 @@ def test_day_hours_and_delays(spark):
     assert row.midnight == ts("1969-12-31 00:00:00")
     assert row.hour == ts("1969-12-31 23:00:00")
     assert row.delay == 26.0
+
+
+def test_hour_text_is_utc_in_any_session_zone(spark):
+    from loopline.functions import hour_text
+
+    df = spark.createDataFrame([("2009-03-29 01:59:00",), ("2009-10-25 00:30:00",)], "t string")
+    for zone in ("UTC", "Europe/Berlin", "Asia/Kolkata"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            got = [r.h for r in df.select(hour_text(parse_reading_time("t")).alias("h")).collect()]
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+        assert got == ["2009-03-29 01", "2009-10-25 00"], zone
