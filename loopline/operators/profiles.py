@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loopline.functions.time import MILLIS_PER_MINUTE, next_bucket
+from loopline.functions.time import MILLIS_PER_MINUTE, next_bucket, utc_date
 
 
 def station_outages(partials: DataFrame, minutes: int) -> DataFrame:
@@ -42,3 +42,20 @@ def hourly_profile(partials: DataFrame) -> DataFrame:
         F.avg("volume_sum").alias("mean_volume"),
         F.when(F.sum("speed_n") > 0, F.sum("speed_sum") / F.sum("speed_n")).alias("mean_speed"),
     )
+
+
+def lane_daily_volume(raw_with_ts: DataFrame) -> DataFrame:
+    """Per station, lane and UTC day: readings, summed volume and mean positive speed.
+
+    A lane that counts nothing while its neighbours count, or that reports
+    far more rows than minutes, shows here before it distorts the feature
+    table's volume and completeness. Input: raw counting readings with a
+    parsed ``ts``; rows without a valid time are left out.
+    """
+    valid = raw_with_ts.where(F.col("ts").isNotNull())
+    speed = F.when(F.col("velocity") > 0, F.col("velocity"))
+    return valid.groupBy("sensor_id", "lane", utc_date(F.col("ts")).alias("day")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.sum("registration").cast("long").alias("registration"),
+        F.avg(speed).alias("mean_speed"),
+    )

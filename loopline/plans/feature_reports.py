@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from loopline.functions.time import epoch_millis
 from loopline.operators.calendar import with_empty_buckets
 from loopline.operators.enrich import bucket_readings, enrich_readings, merge_weather
-from loopline.operators.profiles import hourly_profile, station_outages
+from loopline.operators.profiles import hourly_profile, lane_daily_volume, station_outages
 from loopline.operators.ranking import peak_buckets, ranked_preview
 from loopline.operators.summarize import FEATURE_COLUMNS, Dimensions, bucket_partials, order_by_time, summarize_buckets
 from loopline.operators.weather_effects import speed_by_rain
 from loopline.plans.feature_table import FeatureInputs, feature_table
 from loopline.session import checkpoint_dir, ensure_utc
 from loopline.sinks.text import libsvm_lines
-from loopline.sources.readings import scan_readings
+from loopline.sources.readings import scan_readings, with_reading_ts
 from loopline.sources.tables import Tables
 
 MINUTES = 15
@@ -168,3 +168,9 @@ def station_outages_pzs(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_profile_pzs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each counting station's mean bucket volume and mean positive speed by UTC hour of day."""
     return hourly_profile(_pzs_partials(spark, data_dir))
+
+
+def lane_daily_volume_pzs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per counting station, lane and UTC day: readings, summed volume and mean positive speed."""
+    ensure_utc(spark)
+    return lane_daily_volume(with_reading_ts(Tables(spark, data_dir).raw_readings("PZS")))

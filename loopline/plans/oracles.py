@@ -460,6 +460,15 @@ FROM b GROUP BY 1, 2
 """
 
 
+LANE_DAILY_VOLUME_SQL = f"""
+WITH {PARSED_READINGS_CTE.strip()}
+SELECT sensor_id, lane, CAST(ts AS DATE) AS day, count(*) AS readings,
+       CAST(sum(registration) AS BIGINT) AS registration,
+       avg(velocity) FILTER (WHERE velocity > 0) AS mean_speed
+FROM pzs WHERE ts IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+
 def operator_oracle_queries() -> dict[str, str]:
     """Operator query name to DuckDB SQL."""
     return {
@@ -495,4 +504,5 @@ def operator_oracle_queries() -> dict[str, str]:
         "feature_table": STATION_182_FEATURES_SQL,
         "station_outages": STATION_OUTAGES_SQL,
         "hourly_profile": HOURLY_PROFILE_SQL,
+        "lane_daily_volume": LANE_DAILY_VOLUME_SQL,
     }

@@ -56,6 +56,7 @@ QUERY_FUNCTIONS = {
     "bucket_calendar": op.reading_span_calendar,
     "station_outages": fr.station_outages_pzs,
     "hourly_profile": fr.hourly_profile_pzs,
+    "lane_daily_volume": fr.lane_daily_volume_pzs,
 }
 
 SQL = {**oracle_queries(), **operator_oracle_queries()}
