@@ -59,3 +59,17 @@ def lane_daily_volume(raw_with_ts: DataFrame) -> DataFrame:
         F.sum("registration").cast("long").alias("registration"),
         F.avg(speed).alias("mean_speed"),
     )
+
+
+def weather_gap_share(features: DataFrame) -> DataFrame:
+    """Per station: feature rows, rows without weather, and their share.
+
+    A row lacks weather when both temperature and rainfall are null, which
+    happens when the bucket's hour has no same-instant pair of observations.
+    """
+    missing = F.col("temperature").isNull() & F.col("rainfall").isNull()
+    per_station = features.groupBy("sensor_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(F.when(missing, 1).otherwise(0)).cast("long").alias("rows_without_weather"),
+    )
+    return per_station.withColumn("share_without_weather", F.col("rows_without_weather") / F.col("rows"))

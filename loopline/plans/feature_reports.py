@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from loopline.functions.time import epoch_millis
 from loopline.operators.calendar import with_empty_buckets
 from loopline.operators.enrich import bucket_readings, enrich_readings, merge_weather
-from loopline.operators.profiles import hourly_profile, lane_daily_volume, station_outages
+from loopline.operators.profiles import hourly_profile, lane_daily_volume, station_outages, weather_gap_share
 from loopline.operators.ranking import peak_buckets, ranked_preview
 from loopline.operators.summarize import FEATURE_COLUMNS, Dimensions, bucket_partials, order_by_time, summarize_buckets
 from loopline.operators.weather_effects import speed_by_rain
@@ -174,3 +174,8 @@ def lane_daily_volume_pzs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per counting station, lane and UTC day: readings, summed volume and mean positive speed."""
     ensure_utc(spark)
     return lane_daily_volume(with_reading_ts(Tables(spark, data_dir).raw_readings("PZS")))
+
+
+def weather_gap_share_pzs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per counting station: the share of feature-table rows without weather."""
+    return weather_gap_share(feature_table_network_pzs(spark, data_dir))

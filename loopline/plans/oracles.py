@@ -469,6 +469,15 @@ FROM pzs WHERE ts IS NOT NULL GROUP BY 1, 2, 3
 """
 
 
+WEATHER_GAP_SHARE_SQL = f"""
+WITH f AS ({NETWORK_PZS_FEATURES_SQL})
+SELECT sensor_id, count(*) AS rows,
+       count(*) FILTER (WHERE temperature IS NULL AND rainfall IS NULL) AS rows_without_weather,
+       CAST(count(*) FILTER (WHERE temperature IS NULL AND rainfall IS NULL) AS DOUBLE) / count(*) AS share_without_weather
+FROM f GROUP BY sensor_id
+"""
+
+
 def operator_oracle_queries() -> dict[str, str]:
     """Operator query name to DuckDB SQL."""
     return {
@@ -505,4 +514,5 @@ def operator_oracle_queries() -> dict[str, str]:
         "station_outages": STATION_OUTAGES_SQL,
         "hourly_profile": HOURLY_PROFILE_SQL,
         "lane_daily_volume": LANE_DAILY_VOLUME_SQL,
+        "weather_gap_share": WEATHER_GAP_SHARE_SQL,
     }

@@ -57,6 +57,7 @@ QUERY_FUNCTIONS = {
     "station_outages": fr.station_outages_pzs,
     "hourly_profile": fr.hourly_profile_pzs,
     "lane_daily_volume": fr.lane_daily_volume_pzs,
+    "weather_gap_share": fr.weather_gap_share_pzs,
 }
 
 SQL = {**oracle_queries(), **operator_oracle_queries()}
