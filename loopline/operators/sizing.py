@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,3 +30,11 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, keep:
         return F.broadcast(kept)
     kept.unpersist()
     return df
+
+
+def broadcast_all_if_small(*dfs: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> list[DataFrame]:
+    """``broadcast_if_small`` for several tables, with their checks run as concurrent Spark jobs."""
+    if len(dfs) < 2:
+        return [broadcast_if_small(df, max_rows) for df in dfs]
+    with ThreadPoolExecutor(max_workers=len(dfs)) as pool:
+        return list(pool.map(lambda df: broadcast_if_small(df, max_rows), dfs))

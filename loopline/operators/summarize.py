@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from loopline.functions.measures import completeness_pct, positive, speed_fallback
 from loopline.functions.time import hour_start
 from loopline.operators.enrich import weather_by_hour
-from loopline.operators.sizing import broadcast_if_small
+from loopline.operators.sizing import broadcast_all_if_small
 
 # Output columns of the feature table, in the order of the exported CSV.
 FEATURE_COLUMNS = [
@@ -75,7 +75,7 @@ class Dimensions:
 
     Both are small: one row per distinct station position and one per distinct
     (hour, temperature, rainfall). Each is broadcast only after its row count
-    has been checked. With ``keep`` the two tables are computed once and kept,
+    has been checked; the two checks run as concurrent jobs. With ``keep`` the two tables are computed once and kept,
     for jobs that join them again and again (one join per delivery batch).
     """
 
@@ -85,8 +85,7 @@ class Dimensions:
         if keep:
             positions = positions.persist()
             hourly = hourly.persist()
-        self.positions = broadcast_if_small(positions)
-        self.hourly = broadcast_if_small(hourly)
+        self.positions, self.hourly = broadcast_all_if_small(positions, hourly)
 
 
 def summarize_buckets(
