@@ -61,3 +61,25 @@ def test_reports_stay_on_the_jvm(spark, small):
     for fn in (ir.sensor_coverage, ir.repeated_readings, ir.approx_speed_quantiles, fr.speed_by_rain_pzs):
         plan = physical_plan(fn(spark, small))
         assert "Python" not in plan
+
+
+def _outside_cached_tables(plan: str) -> str:
+    kept, skip = [], None
+    for line in plan.splitlines():
+        indent = len(line) - len(line.lstrip(" :+-"))
+        if skip is not None and indent > skip:
+            continue
+        skip = indent if "InMemoryRelation" in line else None
+        kept.append(line)
+    return "\n".join(kept)
+
+
+def test_both_layouts_share_one_aggregation_shuffle(spark, small):
+    plan = _outside_cached_tables(physical_plan(fr.feature_table_both_layouts(spark, small)))
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.count("pzs_readings.parquet") == 1 and plan.count("aba_readings.parquet") == 1
+
+
+def test_empty_bucket_fill_reads_partials_not_readings(spark, small):
+    plan = physical_plan(fr.feature_table_with_empty_buckets(spark, small))
+    assert "pzs_readings.parquet" not in plan
