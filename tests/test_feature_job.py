@@ -284,3 +284,16 @@ def test_per_sensor_write_without_moves_keeps_spark_layout(spark, tmp_path):
     )
     assert [os.path.basename(w) for w in written] == ["sensor=182", "sensor=183"]
     assert read_output(str(tmp_path / "net" / "sensor=182")) == EXPECTED_182
+
+
+def test_command_line_network_and_ingest(spark, tmp_path):
+    from loopline.__main__ import main
+
+    paths = write_inputs(str(tmp_path))
+    net = tmp_path / "net"
+    assert main(["--format", "csv", "network", paths["readings"], "PZS", str(net), "15",
+                 paths["gps"], paths["temperature"], paths["rainfall"], str(tmp_path / "q")]) == 0
+    assert sorted(os.listdir(net)) == ["sensor_PZS_182", "sensor_PZS_183"]
+    assert main(["--format", "csv", "ingest", paths["readings"], "pzs", str(tmp_path / "clean"),
+                 str(tmp_path / "q2")]) == 0
+    assert spark.read.parquet(str(tmp_path / "clean")).count() == 9
