@@ -297,3 +297,14 @@ def test_command_line_network_and_ingest(spark, tmp_path):
     assert main(["--format", "csv", "ingest", paths["readings"], "pzs", str(tmp_path / "clean"),
                  str(tmp_path / "q2")]) == 0
     assert spark.read.parquet(str(tmp_path / "clean")).count() == 9
+
+
+def test_per_sensor_write_refuses_existing_station_folders(spark, tmp_path):
+    paths = write_inputs(str(tmp_path))
+    inputs = read_inputs(spark, paths["readings"], "PZS", paths["gps"], paths["temperature"], paths["rainfall"], "csv")
+    table = feature_table(inputs, "PZS", 15, None)
+    write_feature_csv_per_sensor(spark, table, str(tmp_path / "net"), "PZS")
+    with pytest.raises(FileExistsError):
+        write_feature_csv_per_sensor(spark, table, str(tmp_path / "net"), "PZS")
+    assert sorted(os.listdir(tmp_path / "net")) == ["sensor_PZS_182", "sensor_PZS_183"]
+    assert read_output(str(tmp_path / "net" / "sensor_PZS_182")) == EXPECTED_182
