@@ -1,5 +1,7 @@
 """Every named query with exact result SQL matches DuckDB on the small data folders."""
 
+import os
+
 import pytest
 
 from loopline.plans import feature_reports as fr
@@ -72,6 +74,8 @@ STRICT_STATION_QUERIES = {"feature_table_pzs", "feature_table_aba", "feature_tab
 @pytest.mark.parametrize("name", sorted(QUERY_FUNCTIONS))
 def test_query_matches_sql(spark, test_data_dir, name, scale):
     data_dir = f"{test_data_dir}/{scale}"
+    if not os.path.isdir(data_dir):
+        pytest.skip(f"no {scale} tables next to the scale folders")
     if scale == "odd" and name in STRICT_STATION_QUERIES:
         with pytest.raises(Exception, match="invalid reading time"):
             QUERY_FUNCTIONS[name](spark, data_dir).collect()

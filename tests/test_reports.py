@@ -1,6 +1,7 @@
 """Data-quality reports on small built rows, and the approximate reports against brute force."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -85,6 +86,8 @@ def test_speed_quantiles_within_one_percent_of_rank(spark, test_data_dir):
 @pytest.mark.slow
 def test_sensors_per_day_are_exact(spark, test_data_dir):
     data_dir = f"{test_data_dir}/odd"
+    if not os.path.isdir(data_dir):
+        pytest.skip("no odd tables next to the scale folders")
     got = {r.day: (r.readings, r.sensors) for r in ir.approx_distinct_sensors_per_day(spark, data_dir).collect()}
     want = {}
     for r in scan_readings(Tables(spark, data_dir).raw_readings("PZS"), "PZS").collect():
