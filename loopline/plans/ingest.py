@@ -3,22 +3,37 @@
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
+from loopline.functions.time import utc_date
 from loopline.session import ensure_utc
 from loopline.sources.readings import layout_of, quarantined_readings, read_raw_readings, scan_readings
 
 
 def run_ingest_job(
-    spark: SparkSession, readings_path: str, layout: str, clean_path: str, quarantine_path: str, fmt: str = "parquet"
+    spark: SparkSession,
+    readings_path: str,
+    layout: str,
+    clean_path: str,
+    quarantine_path: str,
+    fmt: str = "parquet",
+    partition_by_day: bool = False,
 ) -> None:
     """Write valid readings (``sensor_id, ts, registration, velocity``) and quarantined rows.
 
     The raw input is read with the layout's declared schema. Every input row
     lands in exactly one of the two tables; quarantined rows are kept whole,
-    source file included. Both outputs must not exist yet.
+    source file included. Both outputs must not exist yet. With
+    ``partition_by_day`` the clean table is written in one folder per UTC day
+    of the reading (an extra ``day`` column when read back), so later jobs
+    over a date range read only those days.
     """
     spec = layout_of(layout)
     ensure_utc(spark)
     raw = read_raw_readings(spark, readings_path, spec.name, fmt)
-    scan_readings(raw, spec.name).write.mode("errorifexists").parquet(clean_path)
+    clean = scan_readings(raw, spec.name)
+    if partition_by_day:
+        clean.withColumn("day", utc_date(F.col("ts"))).write.mode("errorifexists").partitionBy("day").parquet(clean_path)
+    else:
+        clean.write.mode("errorifexists").parquet(clean_path)
     quarantined_readings(raw).write.mode("errorifexists").parquet(quarantine_path)

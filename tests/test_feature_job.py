@@ -308,3 +308,14 @@ def test_per_sensor_write_refuses_existing_station_folders(spark, tmp_path):
         write_feature_csv_per_sensor(spark, table, str(tmp_path / "net"), "PZS")
     assert sorted(os.listdir(tmp_path / "net")) == ["sensor_PZS_182", "sensor_PZS_183"]
     assert read_output(str(tmp_path / "net" / "sensor_PZS_182")) == EXPECTED_182
+
+
+def test_ingest_job_can_partition_the_clean_table_by_day(spark, tmp_path):
+    from loopline.plans.ingest import run_ingest_job
+
+    paths = write_inputs(str(tmp_path))
+    run_ingest_job(
+        spark, paths["readings"], "PZS", str(tmp_path / "clean"), str(tmp_path / "q"), fmt="csv", partition_by_day=True
+    )
+    assert os.listdir(tmp_path / "clean") and (tmp_path / "clean" / "day=2009-01-01").is_dir()
+    assert spark.read.parquet(str(tmp_path / "clean")).where("day = '2009-01-01'").count() == 9
