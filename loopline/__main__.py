@@ -7,8 +7,9 @@ Commands:
 ``network READINGS LAYOUT TARGET MINUTES GPS TEMPERATURE RAINFALL QUARANTINE``
     Every station's feature table, one CSV folder per station; rows with
     unreadable times go to ``QUARANTINE``.
-``ingest READINGS LAYOUT CLEAN QUARANTINE``
-    Validated readings and quarantined rows as Parquet tables.
+``ingest READINGS LAYOUT CLEAN QUARANTINE [--by-day]``
+    Validated readings and quarantined rows as Parquet tables; ``--by-day``
+    writes the clean table in one folder per UTC day.
 
 ``--format csv`` reads headerless device CSV instead of Parquet.
 """
@@ -49,6 +50,7 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("layout")
     ingest.add_argument("clean")
     ingest.add_argument("quarantine")
+    ingest.add_argument("--by-day", action="store_true", help="write the clean table in one folder per UTC day")
     return p
 
 
@@ -76,7 +78,9 @@ def main(argv: list[str] | None = None) -> int:
             ):
                 print(folder)
         else:
-            run_ingest_job(spark, args.readings, args.layout, args.clean, args.quarantine, fmt=args.format)
+            run_ingest_job(
+                spark, args.readings, args.layout, args.clean, args.quarantine, fmt=args.format, partition_by_day=args.by_day
+            )
     except (ValueError, FileExistsError) as err:
         print(f"loopline: {err}", file=sys.stderr)
         return 2
