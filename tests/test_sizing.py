@@ -1,0 +1,35 @@
+"""Broadcast hints only behind a row-count check, with a shuffle join beyond it."""
+
+from loopline.operators.sizing import broadcast_all_if_small, broadcast_if_small
+
+
+def hinted(df):
+    return "broadcast" in df._jdf.queryExecution().analyzed().toString().lower()
+
+
+def test_small_table_is_broadcast_and_kept(spark):
+    small = spark.range(5)
+    out = broadcast_if_small(small, max_rows=5)
+    assert hinted(out)
+    assert small.storageLevel.useMemory or small.storageLevel.useDisk
+    small.unpersist()
+
+
+def test_large_table_falls_back_to_a_shuffle_join(spark):
+    large = spark.range(10)
+    out = broadcast_if_small(large, max_rows=5)
+    assert not hinted(out)
+    assert not (large.storageLevel.useMemory or large.storageLevel.useDisk)
+
+
+def test_unkept_check_caches_nothing(spark):
+    df = spark.range(3)
+    assert hinted(broadcast_if_small(df, max_rows=5, keep=False))
+    assert not (df.storageLevel.useMemory or df.storageLevel.useDisk)
+
+
+def test_checks_of_several_tables(spark):
+    a, b = spark.range(2), spark.range(20)
+    out_a, out_b = broadcast_all_if_small(a, b, max_rows=10)
+    assert hinted(out_a) and not hinted(out_b)
+    a.unpersist()
