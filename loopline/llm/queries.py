@@ -7,11 +7,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loopline.llm import bpe, language_id, simhash, token_files
-from loopline.llm.work import work_folder
+from loopline.llm import bpe, decontamination, language_id, lm_scoring, quality_rules, secret_scan, sharding, simhash, token_files
+from loopline.llm.work import work_folder, written
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,3 +60,76 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint of each document and the smallest id among its near-duplicates."""
     found = simhash.near_duplicates(read_documents(spark, data_dir), shingle_words=4, max_distance=4)
     return found.select("doc_id", F.lpad(F.lower(F.hex("simhash")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def spelled(spans: Column) -> Column:
+    """Spans as kind:start:end, comma-joined in their order."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def counted(spans: str, kind: str) -> Column:
+    """Number of spans of one kind, named after it."""
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in each document: counts and digest of known formats, and all spans."""
+    model = secret_scan.train(*secret_scan.sample_strings())
+    found = secret_scan.scan(read_documents(spark, data_dir), model, keep=["doc_id"])
+    known = F.filter("secrets", lambda s: s["kind"] != "random")
+    return found.select(
+        "doc_id",
+        *[counted("secrets", kind) for kind in ("assign", "access", "hex")],
+        F.sha2(spelled(known), 256).alias("base_sha256"),
+        spelled(F.col("secrets")).alias("spans"),
+    )
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of each document that lie in a benchmark passage, and whose passages they are."""
+    benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    found = decontamination.find_passages(read_documents(spark, data_dir), benchmark, keep=["doc_id"])
+    items = F.array_sort(F.array_distinct(F.col("items").cast("array<string>")))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size(items).cast("long").alias("n_items"),
+        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Masked pseudo-likelihood of each document under a network trained on all of them."""
+    docs = read_documents(spark, data_dir)
+    model = lm_scoring.train(docs, lm_scoring.learn_vocabulary(docs))
+    return lm_scoring.score(docs, model, keep=["doc_id"])
+
+
+def sharded_documents(spark: SparkSession, data_dir: str, shards: int = 24) -> DataFrame:
+    """Shard and slot of each document, and its shard if there were one more."""
+    text = F.coalesce("text", F.lit(""))
+    docs = read_documents(spark, data_dir).select(
+        "doc_id",
+        (F.octet_length(text) + 8).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.lit("key").alias("law"),
+        sharding.shard_of(F.col("doc_id"), [1.0] * shards).alias("shard"),
+    )
+    placed = sharding.number_slots(docs, "doc_id")
+    return placed.withColumn("grown_shard", sharding.shard_of(F.col("doc_id"), [1.0] * (shards + 1)))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of each document and whether it is kept, by fixed rules and by limits of its language and source."""
+    docs = read_documents(spark, data_dir)
+    measured = written(quality_rules.measure(docs, keep=["doc_id", "lang", "source"]), "quality")
+    judged = quality_rules.judge(measured, quality_rules.limits(measured, "lang", "source"))
+    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    return judged.select(
+        "doc_id",
+        *["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"],
+        failed.alias("base_failed"),
+        (~failed & F.col("within_limits")).alias("kept"),
+    )
