@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loopline.llm import bpe, decontamination, language_id, lm_scoring, quality_rules, secret_scan, sharding, simhash, token_files
+from loopline.llm import bpe, decontamination, language_id, lm_scoring, personal_data, quality_rules, secret_scan, sharding, simhash, token_files
 from loopline.llm.work import work_folder, written
 
 
@@ -133,3 +133,18 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         failed.alias("base_failed"),
         (~failed & F.col("within_limits")).alias("kept"),
     )
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in each document: counts and digest of well-formed values, and all spans."""
+    model = personal_data.train(personal_data.example_table(spark))
+    found = personal_data.find(read_documents(spark, data_dir), model, keep=["doc_id"])
+    names = F.array(*[F.lit(k) for k in personal_data.KINDS])
+    spans = F.transform("personal", lambda s: F.struct(F.element_at(names, s["kind"] + 1).alias("kind"), s["start"], s["end"], s["known"]))
+    found = found.select("doc_id", spans.alias("spans"), F.filter(spans, lambda s: s["known"]).alias("known"))
+    return found.select(
+        "doc_id",
+        *[counted("known", kind) for kind in personal_data.KINDS],
+        F.sha2(spelled(F.col("known")), 256).alias("base_sha256"),
+        spelled(F.col("spans")).alias("spans"),
+    )
