@@ -2,71 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loopline.functions.time import MILLIS_PER_DAY, MILLIS_PER_MINUTE, hour_start, utc_text_millis
-from loopline.operators.summarize import FEATURE_COLUMNS, Dimensions
+from loopline.functions.time import MILLIS_PER_DAY, MILLIS_PER_MINUTE, utc_text_millis
 
 
-def empty_day_buckets(partials: DataFrame, minutes: int) -> DataFrame:
-    """Buckets without readings on each (station, UTC day) that has some, as ``sensor_id, ts``.
+def fill_empty_buckets(partials: DataFrame, minutes: int) -> DataFrame:
+    """Bucket partials plus an empty one for each bucket without readings.
 
-    Per station and day the occupied slot numbers are gathered into a set of
-    at most ``24 * 60 / minutes`` entries (96 for 15-minute buckets), so no
-    group grows with the data; the empty slots are the rest of the day's
-    sequence. This avoids joining every slot of the day against every bucket.
+    Every bucket that starts on a (station, UTC day) with readings is covered,
+    on the same grid from 1970 as the buckets of the readings. Empty ones have
+    no volume and zero counts. A day's buckets, ``1440 / minutes`` at most, are
+    gathered and completed in one row.
     """
-    per_day = (24 * 60) // minutes
-    step = minutes * MILLIS_PER_MINUTE
-    ms = F.unix_millis(F.col("ts"))
-    slots = partials.select(
-        "sensor_id",
-        F.floor(ms / F.lit(MILLIS_PER_DAY)).alias("day_number"),
-        F.floor(F.pmod(ms, F.lit(MILLIS_PER_DAY)) / F.lit(step)).cast("int").alias("slot"),
-    )
-    occupied = slots.groupBy("sensor_id", "day_number").agg(F.collect_set("slot").alias("occupied"))
-    empty = occupied.select(
-        "sensor_id",
-        "day_number",
-        F.explode(F.array_except(F.sequence(F.lit(0), F.lit(per_day - 1)), F.col("occupied"))).alias("slot"),
-    )
-    return empty.select(
-        "sensor_id",
-        F.timestamp_millis(F.col("day_number") * F.lit(MILLIS_PER_DAY) + F.col("slot") * F.lit(step)).alias("ts"),
-    )
-
-
-def with_empty_buckets(features: DataFrame, partials: DataFrame, dims: Dimensions, minutes: int) -> DataFrame:
-    """The feature table plus one row per position and weather pair for each empty bucket.
-
-    Only days on which a station with a position has a valid reading are
-    filled. Empty buckets carry null volume, speed 0.0 and completeness 0.
-    The distinct positions and weather pairs come from the dimension tables
-    the feature rows were joined with, which are already size-checked.
-    """
-    positions = F.broadcast(dims.positions.select("sensor_id", "latitude", "longitude"))
-    # Stations without a position fall out at the position join; reading the
-    # same partials as the feature rows lets Spark reuse their shuffle.
-    empty = empty_day_buckets(partials, minutes)
-    hourly = F.broadcast(dims.hourly.select("hour", "temperature", "rainfall"))
-    filled = (
-        empty.join(positions, "sensor_id", "inner")
-        .withColumn("hour", hour_start(F.col("ts")))
-        .join(hourly, "hour", "left")
-        .select(
-            "sensor_id",
-            "ts",
-            F.lit(None).cast(features.schema["registration"].dataType).alias("registration"),
-            F.lit(0.0).alias("velocity"),
-            "rainfall",
-            "temperature",
-            "latitude",
-            "longitude",
-            F.lit(0).cast("long").alias("completeness"),
-        )
-    )
-    return features.select(*FEATURE_COLUMNS).unionByName(filled)
+    step = F.lit(minutes * MILLIS_PER_MINUTE)
+    day = F.floor(F.unix_millis("ts") / F.lit(MILLIS_PER_DAY))
+    fields = [c for c in partials.columns if c != "sensor_id"]
+    kinds = {f.name: f.dataType for f in partials.schema.fields}
+    present = partials.groupBy("sensor_id", day.alias("day")).agg(F.collect_list(F.struct(*fields)).alias("present"))
+    first = F.ceil(F.col("day") * F.lit(MILLIS_PER_DAY) / step) * step
+    last = (F.col("day") + 1) * F.lit(MILLIS_PER_DAY) - 1
+    missing = F.array_except(F.sequence(first, last, step.cast("long")), F.transform("present", lambda b: F.unix_millis(b["ts"])))
+
+    def empty(ms: Column) -> Column:
+        values = {"ts": F.timestamp_millis(ms), "readings": F.lit(0), "speed_n": F.lit(0)}
+        return F.struct(*[values.get(c, F.lit(None)).cast(kinds[c]).alias(c) for c in fields])
+
+    return present.select("sensor_id", F.inline(F.concat("present", F.transform(missing, empty)))).select(*partials.columns)
 
 
 def bucket_calendar(spark: SparkSession, first: str, last: str, minutes: int) -> DataFrame:

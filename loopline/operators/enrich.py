@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loopline.functions.time import hour_start, time_bucket
-from loopline.operators.sizing import broadcast_all_if_small
 
 
 def merge_weather(temperature: DataFrame, rainfall: DataFrame) -> DataFrame:
@@ -42,10 +41,8 @@ def enrich_readings(bucketed: DataFrame, gps: DataFrame, weather: DataFrame) ->
     bucket hour has no weather keeps one row with null weather. Output:
     ``sensor_id, ts, registration, velocity, latitude, longitude, temperature, rainfall``.
     """
-    hourly, positions = broadcast_all_if_small(
-        weather_by_hour(weather), gps.select("sensor_id", "latitude", "longitude")
-    )
-    placed = bucketed.join(positions, "sensor_id", "inner")
+    placed = bucketed.join(gps.select("sensor_id", "latitude", "longitude"), "sensor_id", "inner")
+    hourly = weather_by_hour(weather)
     return placed.withColumn("hour", hour_start(F.col("ts"))).join(hourly, "hour", "left").select(
         "sensor_id", "ts", "registration", "velocity", "latitude", "longitude", "temperature", "rainfall"
     )

@@ -22,7 +22,6 @@ from loopline.functions.time import (
     utc_date,
 )
 from loopline.operators.calendar import bucket_calendar
-from loopline.operators.sizing import broadcast_if_small
 
 
 def tag_layout(raw_by_layout: Mapping[str, DataFrame], columns: list[str] | None = None) -> DataFrame:
@@ -55,7 +54,7 @@ def sensors_without_gps(raw_by_layout: Mapping[str, DataFrame], gps: DataFrame)
     counts = tag_layout(raw_by_layout, ["sensor_id"]).groupBy("layout", "sensor_id").agg(
         F.count(F.lit(1)).alias("n_rows")
     )
-    known = broadcast_if_small(gps.select("sensor_id").where(F.col("sensor_id").isNotNull()).distinct())
+    known = gps.select("sensor_id").where(F.col("sensor_id").isNotNull()).distinct()
     return counts.join(known, "sensor_id", "left_anti").select("layout", "sensor_id", "n_rows")
 
 

@@ -6,7 +6,7 @@ weather rows (those of the bucket's hour), so a group holds each reading of its
 bucket exactly ``k`` times, where ``k`` is the number of identical position
 rows times the number of identical weather rows behind the group. The job
 therefore aggregates raw readings per (sensor, bucket) first, ships only those
-partial sums through the shuffle, and scales them by ``k`` after two broadcast
+partial sums through the shuffle, and scales them by ``k`` after two small
 joins. The result equals grouping the fully joined rows, at a fraction of the
 cost, and the mean speed counts every reading once.
 """
@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from loopline.functions.measures import completeness_pct, positive, speed_fallback
 from loopline.functions.time import hour_start
 from loopline.operators.enrich import weather_by_hour
-from loopline.operators.sizing import broadcast_all_if_small
 
 # Output columns of the feature table, in the order of the exported CSV.
 FEATURE_COLUMNS = [
@@ -70,31 +69,12 @@ def weather_multiplicity(weather: DataFrame) -> DataFrame:
     )
 
 
-class Dimensions:
-    """Position and weather multiplicities, ready to join with bucket partials.
-
-    Both are small: one row per distinct station position and one per distinct
-    (hour, temperature, rainfall). Each is broadcast only after its row count
-    has been checked; the two checks run as concurrent jobs. With ``keep`` the two tables are computed once and kept,
-    for jobs that join them again and again (one join per delivery batch).
-    """
-
-    def __init__(self, gps: DataFrame, weather: DataFrame, keep: bool = False):
-        positions = position_multiplicity(gps)
-        hourly = weather_multiplicity(weather)
-        if keep:
-            positions = positions.persist()
-            hourly = hourly.persist()
-        self.positions, self.hourly = broadcast_all_if_small(positions, hourly)
-
-
 def summarize_buckets(
     partials: DataFrame,
-    gps: DataFrame | None,
-    weather: DataFrame | None,
+    gps: DataFrame,
+    weather: DataFrame,
     minutes: int,
     extra_keys: Sequence[str] = (),
-    dims: Dimensions | None = None,
 ) -> DataFrame:
     """Feature rows from bucket partials, station positions and weather rows.
 
@@ -105,11 +85,10 @@ def summarize_buckets(
     percent, rounded half up and uncapped. Stations without a position row
     give no rows; hours without weather give null temperature and rainfall.
     """
-    dims = dims or Dimensions(gps, weather)
     joined = (
-        partials.join(dims.positions, "sensor_id", "inner")
+        partials.join(position_multiplicity(gps), "sensor_id", "inner")
         .withColumn("hour", hour_start(F.col("ts")))
-        .join(dims.hourly, "hour", "left")
+        .join(weather_multiplicity(weather), "hour", "left")
     )
     copies = F.col("position_rows") * F.coalesce(F.col("weather_rows"), F.lit(1))
     mean_speed = F.when(F.col("speed_n") > 0, F.col("speed_sum") / F.col("speed_n"))

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from loopline.functions.time import hour_start
 from loopline.operators.enrich import weather_by_hour
-from loopline.operators.sizing import broadcast_all_if_small
 
 
 def speed_by_rain(bucketed: DataFrame, gps: DataFrame, weather: DataFrame) -> DataFrame:
@@ -23,14 +22,10 @@ def speed_by_rain(bucketed: DataFrame, gps: DataFrame, weather: DataFrame) -> Da
     partials = bucketed.groupBy("sensor_id", hour_start(F.col("ts")).alias("hour")).agg(
         F.sum(speed).alias("speed_sum"), F.count(speed).alias("speed_n"), F.count(F.lit(1)).alias("rows")
     )
-    positions, hourly = broadcast_all_if_small(
-        gps.groupBy("sensor_id").agg(F.count(F.lit(1)).alias("position_rows")),
-        weather_by_hour(weather)
-        .groupBy("hour")
-        .agg(
-            F.sum(F.when(F.col("rainfall") == 0, 1).otherwise(0)).alias("dry_weather"),
-            F.sum(F.when(F.col("rainfall") > 0, 1).otherwise(0)).alias("wet_weather"),
-        ),
+    positions = gps.groupBy("sensor_id").agg(F.count(F.lit(1)).alias("position_rows"))
+    hourly = weather_by_hour(weather).groupBy("hour").agg(
+        F.sum(F.when(F.col("rainfall") == 0, 1).otherwise(0)).alias("dry_weather"),
+        F.sum(F.when(F.col("rainfall") > 0, 1).otherwise(0)).alias("wet_weather"),
     )
     joined = partials.join(positions, "sensor_id").join(hourly, "hour", "left")
     dry_w = F.coalesce(F.col("dry_weather"), F.lit(0)) * F.col("position_rows")

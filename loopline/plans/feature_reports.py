@@ -10,14 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loopline.functions.time import epoch_millis
-from loopline.operators.calendar import with_empty_buckets
+from loopline.operators.calendar import fill_empty_buckets
 from loopline.operators.enrich import bucket_readings, enrich_readings, merge_weather
 from loopline.operators.profiles import hourly_profile, lane_daily_volume, station_outages, weather_gap_share
 from loopline.operators.ranking import peak_buckets, ranked_preview
-from loopline.operators.summarize import FEATURE_COLUMNS, Dimensions, bucket_partials, order_by_time, summarize_buckets
+from loopline.operators.summarize import FEATURE_COLUMNS, bucket_partials, order_by_time, summarize_buckets
 from loopline.operators.weather_effects import speed_by_rain
 from loopline.plans.feature_table import FeatureInputs, feature_table
-from loopline.session import checkpoint_dir, ensure_utc
+from loopline.session import ensure_utc
+from loopline.functions.measures import jam_label
 from loopline.sinks.text import libsvm_lines
 from loopline.sources.readings import scan_readings, with_reading_ts
 from loopline.sources.tables import Tables
@@ -117,20 +118,10 @@ def peak_buckets_top5(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_table_with_empty_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Regular 15-minute series per counting station and active day, empty buckets filled.
-
-    The bucket partials feed both the feature rows and the empty-slot search,
-    so they are written once to the shared checkpoint folder; the raw
-    readings, many times larger, are scanned only once.
-    """
-    ensure_utc(spark)
-    checkpoint_dir(spark)
+    """Regular 15-minute series per counting station and active day, empty buckets filled."""
     t = Tables(spark, data_dir)
-    readings = scan_readings(t.raw_readings("PZS"), "PZS")
-    partials = bucket_partials(bucket_readings(readings, MINUTES)).checkpoint(eager=True)
-    dims = Dimensions(t.gps(), merge_weather(t.temperature(), t.rainfall()))
-    features = summarize_buckets(partials, None, None, MINUTES, dims=dims)
-    return with_empty_buckets(features, partials, dims, MINUTES)
+    partials = fill_empty_buckets(_pzs_partials(spark, data_dir), MINUTES)
+    return summarize_buckets(partials, t.gps(), merge_weather(t.temperature(), t.rainfall()), MINUTES)
 
 
 def libsvm_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,6 +129,17 @@ def libsvm_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return libsvm_lines(feature_table_pzs(spark, data_dir), 1)
 
 
+def network_libsvm_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """LIBSVM lines of the all-station counting feature table with label 1."""
+    return libsvm_lines(feature_table_network_pzs(spark, data_dir), 1)
+
+
+def jam_label_export(spark: SparkSession, data_dir: str, max_speed: float = 40.0, min_completeness: int = 50) -> DataFrame:
+    """LIBSVM lines of the all-station table, labelled 1 for a traffic jam and 0 otherwise."""
+    features = feature_table_network_pzs(spark, data_dir)
+    return libsvm_lines(features, jam_label(max_speed, min_completeness))
+
+
 def enriched_pzs_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid counting reading with bucket start, position and its hour's weather."""
     ensure_utc(spark)

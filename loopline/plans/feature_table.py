@@ -19,7 +19,7 @@ from loopline.functions.time import validate_minutes
 from loopline.operators.enrich import bucket_readings, merge_weather
 from loopline.operators.summarize import bucket_partials, order_by_time, summarize_buckets
 from loopline.session import ensure_utc
-from loopline.sinks.files import remove_own, rename
+from loopline.sinks.files import list_dirs, path_exists, remove_own, rename
 from loopline.sinks.text import write_feature_csv, write_feature_csv_per_sensor
 from loopline.sources.readings import (
     filter_sensors,
@@ -146,19 +146,21 @@ def run_feature_job(spark: SparkSession, params: FeatureJobParams, fmt: str = "p
     """Build one station's feature table, show its first rows and write it as CSV.
 
     Fails, with nothing written, if a reading of the station has a null or
-    unreadable time, or if the output folder already exists. The station's
-    readings are read once: a bad time stops the query itself, and the CSV is
-    written to a staging folder that is moved into place only on success.
-    Returns the output folder.
+    unreadable time, or if the output folder already exists. Times are checked
+    first, over two columns of the station's rows. The CSV is written to a
+    staging folder that is moved into place only on success. Returns the output
+    folder.
     """
     params = params.validated()
     ensure_utc(spark)
     out = params.output_path
-    if _path_exists(spark, out):
+    if path_exists(spark, out):
         raise FileExistsError(f"output folder already exists: {out}")
     inputs = read_inputs(
         spark, params.readings_path, params.layout, params.gps_path, params.temperature_path, params.rainfall_path, fmt
     )
+    if not quarantined_readings(filter_sensors(inputs.readings, params.sensor_id)).select("reading_time").isEmpty():
+        raise ValueError(f"sensor {params.sensor_id} has readings with a null or invalid time; nothing written")
     features = order_by_time(feature_table(inputs, params.layout, params.minutes, params.sensor_id, strict_times=True))
     staging = f"{params.target_path.rstrip('/')}/_staging_{uuid.uuid4().hex}"
     # One station's table is bounded by its number of buckets; keeping it for
@@ -169,12 +171,6 @@ def run_feature_job(spark: SparkSession, params: FeatureJobParams, fmt: str = "p
             features.show(PREVIEW_ROWS, truncate=False)
         write_feature_csv(features, f"{staging}/table")
         rename(spark, f"{staging}/table", out)
-    except Exception as err:
-        if "invalid reading time" in str(err):
-            raise ValueError(
-                f"sensor {params.sensor_id} has readings with a null or invalid time; nothing written"
-            ) from err
-        raise
     finally:
         features.unpersist()
         remove_own(spark, staging)
@@ -182,13 +178,6 @@ def run_feature_job(spark: SparkSession, params: FeatureJobParams, fmt: str = "p
     return out
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 def run_network_job(
     spark: SparkSession,
     readings_path: str,
@@ -205,12 +194,30 @@ def run_network_job(
 
     Rows whose reading time is null or unreadable are kept whole in
     ``quarantine_path`` (Parquet) and left out of the table; the job does not
-    fail on them. Returns the written station folders.
+    fail on them. All outputs are staged and move into place together at the
+    end, so a failed run leaves nothing behind and can be repeated. Returns the
+    written station folders.
     """
     spec = layout_of(layout)
     validate_minutes(minutes)
     ensure_utc(spark)
     inputs = read_inputs(spark, readings_path, spec.name, gps_path, temperature_path, rainfall_path, fmt)
-    quarantined_readings(inputs.readings).write.mode("errorifexists").parquet(quarantine_path)
-    features = feature_table(inputs, spec.name, minutes, None)
-    return write_feature_csv_per_sensor(spark, features, target_path, spec.name)
+    if path_exists(spark, quarantine_path):
+        raise FileExistsError(f"output folder already exists: {quarantine_path}")
+    written = {f"sensor_{spec.name}_{r['sensor_id']}" for r in _stations_of(inputs.readings, spark, target_path, spec.name)}
+    for name in sorted(written.intersection(list_dirs(spark, target_path))):
+        raise FileExistsError(f"output folder already exists: {target_path.rstrip('/')}/{name}")
+    staged = f"{quarantine_path.rstrip('/')}_staging_{uuid.uuid4().hex}"
+    try:
+        quarantined_readings(inputs.readings).write.parquet(staged)
+        features = feature_table(inputs, spec.name, minutes, None)
+        return write_feature_csv_per_sensor(spark, features, target_path, spec.name, also=[(staged, quarantine_path)])
+    finally:
+        remove_own(spark, staged)
+
+
+def _stations_of(readings: DataFrame, spark: SparkSession, target: str, layout: str) -> list:
+    """Stations that deliver readings, if the target holds station folders they could clash with."""
+    if not any(name.startswith(f"sensor_{layout}_") for name in list_dirs(spark, target)):
+        return []
+    return readings.select("sensor_id").distinct().collect()

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from loopline.functions.time import MILLIS_PER_MINUTE, hour_start, parse_reading_time, time_bucket
 from loopline.operators.enrich import bucket_readings, merge_weather, weather_by_hour
-from loopline.operators.sizing import broadcast_if_small
 from loopline.operators.summarize import bucket_partials, distinct_sensors, order_by_time
 from loopline.plans.feature_reports import MINUTES, network_feature_table
 from loopline.session import checkpoint_dir, ensure_utc
@@ -62,14 +61,14 @@ def readings_with_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bucketed valid counting readings, once per position row of their station."""
     t = Tables(spark, data_dir)
     bucketed = bucket_readings(_valid_pzs(spark, data_dir), MINUTES)
-    return bucketed.join(broadcast_if_small(t.gps()), "sensor_id", "inner")
+    return bucketed.join(t.gps(), "sensor_id", "inner")
 
 
 def readings_with_hour_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bucketed valid counting readings, once per weather row of the bucket's hour, or with null weather."""
     t = Tables(spark, data_dir)
     bucketed = bucket_readings(_valid_pzs(spark, data_dir), MINUTES)
-    hourly = broadcast_if_small(weather_by_hour(merge_weather(t.temperature(), t.rainfall())))
+    hourly = weather_by_hour(merge_weather(t.temperature(), t.rainfall()))
     return (
         bucketed.withColumn("hour", hour_start(F.col("ts")))
         .join(hourly, "hour", "left")

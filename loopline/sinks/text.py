@@ -8,13 +8,14 @@ LIBSVM export writes ``label 1:v ... 9:v`` lines for numeric learners.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loopline.functions.time import epoch_millis
 from loopline.session import ensure_utc
-from loopline.sinks.files import list_dirs, path_exists, remove_own, rename
+from loopline.sinks.files import list_dirs, move_all, path_exists, remove_own, rename
 
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.S"
 
@@ -38,7 +39,12 @@ def write_feature_csv(features: DataFrame, path: str) -> None:
 
 
 def write_feature_csv_per_sensor(
-    spark: SparkSession, features: DataFrame, target: str, layout: str, move_into_place: bool = True
+    spark: SparkSession,
+    features: DataFrame,
+    target: str,
+    layout: str,
+    move_into_place: bool = True,
+    also: Sequence[tuple[str, str]] = (),
 ) -> list[str]:
     """Write each station's rows, ordered by time, to ``<target>/sensor_<LAYOUT>_<id>``.
 
@@ -48,7 +54,9 @@ def write_feature_csv_per_sensor(
     write lands in a staging folder whose station folders are then moved into
     place, one metadata rename each. On object stores, where a rename copies
     the data, ``move_into_place=False`` writes straight to
-    ``<target>/sensor=<id>`` instead. Returns the written folders.
+    ``<target>/sensor=<id>`` instead. ``also`` names further finished outputs
+    (from, to) that move with the station folders; if any move fails, all are
+    undone. Returns the written folders.
     """
     ensure_utc(spark)
     layout = layout.upper()
@@ -61,23 +69,17 @@ def write_feature_csv_per_sensor(
     tagged = features.withColumn("sensor", F.col("sensor_id"))
     ordered = tagged.repartitionByRange("sensor", "ts").sortWithinPartitions("sensor", "ts")
     _csv_writer(ordered).partitionBy("sensor").csv(staging)
-    written = []
+    folder = f"{target.rstrip('/')}/sensor_{layout}_"
+    moves = [
+        (f"{staging}/{name}", folder + name.split("=", 1)[1])
+        for name in sorted(list_dirs(spark, staging))
+        if name.startswith("sensor=")
+    ]
     try:
-        moves = []
-        for name in sorted(list_dirs(spark, staging)):
-            if not name.startswith("sensor="):
-                continue
-            sensor = name.split("=", 1)[1]
-            dst = f"{target.rstrip('/')}/sensor_{layout}_{sensor}"
-            if path_exists(spark, dst):
-                raise FileExistsError(f"output folder already exists: {dst}")
-            moves.append((f"{staging}/{name}", dst))
-        for src, dst in moves:
-            rename(spark, src, dst)
-            written.append(dst)
+        move_all(spark, [*moves, *also])
     finally:
         remove_own(spark, staging)
-    return written
+    return [dst for _, dst in moves]
 
 
 def _number_text(c: Column) -> Column:
@@ -88,8 +90,8 @@ def libsvm_lines(features: DataFrame, label: int | float | Column) -> DataFrame:
     """One ``label 1:v ... 9:v`` line per feature row, as column ``line``.
 
     Features follow the feature-table order with the bucket time as epoch
-    milliseconds and the volume as a double. A null feature fails the query,
-    since LIBSVM cannot express it.
+    milliseconds and the volume as a double. A null feature, such as missing
+    weather, prints as ``NaN``, so that every line has nine features.
     """
     label_col = label if isinstance(label, Column) else F.lit(label)
     features_in_order = [
@@ -103,32 +105,17 @@ def libsvm_lines(features: DataFrame, label: int | float | Column) -> DataFrame:
         F.col("longitude").cast("double"),
         F.col("completeness"),
     ]
-    any_null = None
-    for c in features_in_order:
-        any_null = c.isNull() if any_null is None else (any_null | c.isNull())
     parts = [_number_text(label_col)] + [
-        F.concat(F.lit(f"{i}:"), _number_text(c)) for i, c in enumerate(features_in_order, start=1)
+        F.concat(F.lit(f"{i}:"), F.coalesce(_number_text(c), F.lit("NaN"))) for i, c in enumerate(features_in_order, start=1)
     ]
-    line = F.when(any_null, F.raise_error(F.lit("a feature is null; LIBSVM lines need every feature"))).otherwise(
-        F.concat_ws(" ", *parts)
-    )
-    return features.select(line.cast("string").alias("line"))
-
-
-def null_feature_rows(features: DataFrame) -> DataFrame:
-    """Feature rows with a null feature, which LIBSVM cannot carry."""
-    cond = None
-    for name in ["sensor_id", "ts", "registration", "velocity", "rainfall", "temperature", "latitude", "longitude", "completeness"]:
-        c = F.col(name).isNull()
-        cond = c if cond is None else (cond | c)
-    return features.where(cond)
+    return features.select(F.concat_ws(" ", *parts).alias("line"))
 
 
 def write_libsvm(spark: SparkSession, features: DataFrame, target: str, layout: str, sensor_id: int, label) -> str:
     """Write LIBSVM lines to ``<target>/sensor_<LAYOUT>_<id>.libsvm``.
 
-    A null feature stops the query; the lines go to a staging folder that is
-    moved into place only on success, so a failed export writes nothing.
+    The lines go to a staging folder that is moved into place only on success,
+    so a failed export writes nothing.
     """
     out = f"{target.rstrip('/')}/sensor_{layout.upper()}_{sensor_id}.libsvm"
     if path_exists(spark, out):
@@ -137,10 +124,6 @@ def write_libsvm(spark: SparkSession, features: DataFrame, target: str, layout:
     try:
         libsvm_lines(features, label).write.mode("errorifexists").text(f"{staging}/lines")
         rename(spark, f"{staging}/lines", out)
-    except Exception as err:
-        if "a feature is null" in str(err):
-            raise ValueError("a feature row has a null feature; nothing written") from err
-        raise
     finally:
         remove_own(spark, staging)
     return out

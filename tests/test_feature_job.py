@@ -1,11 +1,14 @@
 """The CSV-to-CSV feature job on a hand-derived case and its variants."""
 
+import datetime as dt
 import glob
 import os
 
 import pytest
 
-from loopline.plans.feature_table import FeatureJobParams, feature_table, read_inputs, run_feature_job
+from loopline.functions.measures import jam_label
+from loopline.plans.feature_table import FeatureJobParams, feature_table, read_inputs, run_feature_job, run_network_job
+from loopline.sinks import files
 from loopline.sinks.text import libsvm_lines, write_feature_csv_per_sensor, write_libsvm
 
 # A small hand-built case, made up for the test: three stations, one without a
@@ -166,17 +169,55 @@ def test_libsvm_line_of_the_first_bucket(spark, tmp_path):
     assert row.line == "1 1:182 2:1230768000000 3:5.0 4:55.5 5:0.0 6:-1.5 7:52.5 8:13.375 9:20"
 
 
-def test_libsvm_export_refuses_null_features(spark, tmp_path):
+def test_libsvm_lines_print_missing_features_as_nan(spark, tmp_path):
+    # A made-up feature row without volume and weather.
+    row = (182, dt.datetime(2009, 1, 1), None, 55.5, None, None, 52.5, 13.375, 20)
+    schema = (
+        "sensor_id INT, ts TIMESTAMP, registration BIGINT, velocity DOUBLE, rainfall DOUBLE, temperature DOUBLE, "
+        "latitude DOUBLE, longitude DOUBLE, completeness BIGINT"
+    )
+    features = spark.createDataFrame([row], schema)
+    out = write_libsvm(spark, features, str(tmp_path), "PZS", 182, 1)
+    (line,) = spark.read.text(out).collect()
+    assert line.value == "1 1:182 2:1230768000000 3:NaN 4:55.5 5:NaN 6:NaN 7:52.5 8:13.375 9:20"
+
+
+def test_jam_label_needs_a_measured_speed_and_enough_readings(spark):
+    rows = spark.createDataFrame([(30.0, 60), (40.0, 50), (0.0, 60), (30.0, 49), (41.0, 90)], "velocity DOUBLE, completeness INT")
+    assert [r[0] for r in rows.select(jam_label(40.0, 50)).collect()] == [1, 1, 0, 0, 0]
+
+
+def test_bad_time_of_a_station_without_position_stops_the_job(spark, tmp_path):
     paths = write_inputs(str(tmp_path))
-    inputs = read_inputs(spark, paths["readings"], "PZS", paths["gps"], paths["temperature"], paths["rainfall"], "csv")
-    table = feature_table(inputs, "PZS", 15, 182)
-    with pytest.raises(ValueError):
-        write_libsvm(spark, table, str(tmp_path), "PZS", 182, 1)
-    assert not (tmp_path / "sensor_PZS_182.libsvm").exists()
-    complete = table.where("temperature IS NOT NULL AND registration IS NOT NULL")
-    out = write_libsvm(spark, complete, str(tmp_path), "PZS", 182, 1)
-    lines = sorted(line for p in glob.glob(os.path.join(out, "part-*")) for line in open(p).read().splitlines())
-    assert len(lines) == 3 and lines[0].startswith("1 1:182 2:1230768000000 ")
+    # A made-up reading dated February 30, of a station that has no position.
+    with open(f"{paths['readings']}/bad.csv" if os.path.isdir(paths["readings"]) else paths["readings"], "a") as f:
+        f.write("184,2009-02-30 00:01:00,5,1,0,0,50.0,1.0,m,2009-03-01 00:00:00,f\n")
+    params = FeatureJobParams(
+        paths["readings"], "PZS", str(tmp_path / "out"), 15, paths["gps"], paths["temperature"], paths["rainfall"], 184
+    )
+    with pytest.raises(ValueError, match="invalid time"):
+        run_feature_job(spark, params, "csv", show=False)
+    assert not (tmp_path / "out").exists()
+
+
+def test_network_job_can_be_repeated_after_a_failed_move(spark, tmp_path, monkeypatch):
+    paths = write_inputs(str(tmp_path))
+    args = (spark, paths["readings"], "PZS", str(tmp_path / "out"), 15, paths["gps"], paths["temperature"], paths["rainfall"])
+    moved, rename = [], files.rename
+
+    def fail_second(session, src, dst):
+        moved.append(dst)
+        if len(moved) == 2:
+            raise OSError("stopped")
+        rename(session, src, dst)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(files, "rename", fail_second)
+        with pytest.raises(OSError):
+            run_network_job(*args, str(tmp_path / "quarantine"), "csv")
+    assert not (tmp_path / "quarantine").exists()
+    assert run_network_job(*args, str(tmp_path / "quarantine"), "csv")
+    assert (tmp_path / "quarantine").exists()
 
 
 def test_per_sensor_folders_in_time_order(spark, tmp_path):

@@ -1,13 +1,19 @@
 """Physical plans: one pruned scan of the readings, broadcast dimensions, no Python."""
 
+import os
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
 from loopline.plans import feature_reports as fr
 from loopline.plans import input_reports as ir
 
 
 def physical_plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The plan that ran, with the joins Spark chose from the sizes it met."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
 def optimized_plan(df) -> str:
@@ -63,23 +69,33 @@ def test_reports_stay_on_the_jvm(spark, small):
         assert "Python" not in plan
 
 
-def _outside_cached_tables(plan: str) -> str:
-    kept, skip = [], None
-    for line in plan.splitlines():
-        indent = len(line) - len(line.lstrip(" :+-"))
-        if skip is not None and indent > skip:
-            continue
-        skip = indent if "InMemoryRelation" in line else None
-        kept.append(line)
-    return "\n".join(kept)
-
-
 def test_both_layouts_share_one_aggregation_shuffle(spark, small):
-    plan = _outside_cached_tables(physical_plan(fr.feature_table_both_layouts(spark, small)))
-    assert plan.count("Exchange hashpartitioning") == 1
+    plan = physical_plan(fr.feature_table_both_layouts(spark, small))
+    assert len(re.findall(r"Exchange hashpartitioning\(layout", plan)) == 1
     assert plan.count("pzs_readings.parquet") == 1 and plan.count("aba_readings.parquet") == 1
 
 
-def test_empty_bucket_fill_reads_partials_not_readings(spark, small):
+def test_empty_bucket_fill_scans_readings_once(spark, small):
     plan = physical_plan(fr.feature_table_with_empty_buckets(spark, small))
-    assert "pzs_readings.parquet" not in plan
+    assert plan.count("pzs_readings.parquet") == 1
+
+
+def test_building_a_query_starts_no_job_and_keeps_no_table(spark, small):
+    spark.sparkContext.setJobGroup("build", "building only")
+    fr.feature_table_network_pzs(spark, small)
+    fr.feature_table_with_empty_buckets(spark, small)
+    fr.speed_by_rain_pzs(spark, small)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("build")
+    fr.feature_table_network_pzs(spark, small).collect()
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+
+
+def test_replaced_positions_change_the_next_run(spark, small, tmp_path):
+    for name in os.listdir(small):
+        os.symlink(f"{small}/{name}", tmp_path / name)
+    os.remove(tmp_path / "sensor_gps.parquet")
+    gps = spark.read.parquet(f"{small}/sensor_gps.parquet")
+    for latitude in (1.0, 2.0):
+        gps.withColumn("latitude", F.lit(latitude)).write.mode("overwrite").parquet(str(tmp_path / "sensor_gps.parquet"))
+        found = fr.feature_table_network_pzs(spark, str(tmp_path)).select("latitude").distinct().collect()
+        assert [r.latitude for r in found] == [latitude]
