@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Text bytes handled at a time inside a task; a longer single text is a slice of its own.
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 4_000_000
 
 
 def sliced(batches: Iterable[pa.RecordBatch], sized_by: int, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
