@@ -26,11 +26,11 @@ def positive(value: Column) -> Column:
     return F.when(value > 0, value)
 
 
-def jam_label(max_speed: float, min_completeness: int) -> Column:
+def jam_label(jam_speed: float, min_completeness: int) -> Column:
     """1 for a feature row in a traffic jam, else 0.
 
-    A jam is a mean positive speed of at most ``max_speed`` in a bucket of at
-    least ``min_completeness`` percent; speed 0.0 means that none was measured.
+    A jam is a mean positive speed below ``jam_speed`` in a bucket of at least
+    ``min_completeness`` percent; speed 0.0 means that none was measured.
     """
-    slow = (F.col("velocity") > 0) & (F.col("velocity") <= max_speed)
+    slow = (F.col("velocity") > 0) & (F.col("velocity") < jam_speed)
     return F.when(slow & (F.col("completeness") >= min_completeness), 1).otherwise(0)

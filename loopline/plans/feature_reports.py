@@ -9,16 +9,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loopline.functions.measures import jam_label
 from loopline.functions.time import epoch_millis
 from loopline.operators.calendar import fill_empty_buckets
 from loopline.operators.enrich import bucket_readings, enrich_readings, merge_weather
+from loopline.operators.jams import jam_periods
+from loopline.operators.neighbours import neighbour_speeds
 from loopline.operators.profiles import hourly_profile, lane_daily_volume, station_outages, weather_gap_share
 from loopline.operators.ranking import peak_buckets, ranked_preview
 from loopline.operators.summarize import FEATURE_COLUMNS, bucket_partials, order_by_time, summarize_buckets
 from loopline.operators.weather_effects import speed_by_rain
 from loopline.plans.feature_table import FeatureInputs, feature_table
 from loopline.session import ensure_utc
-from loopline.functions.measures import jam_label
 from loopline.sinks.text import libsvm_lines
 from loopline.sources.readings import scan_readings, with_reading_ts
 from loopline.sources.tables import Tables
@@ -134,10 +136,20 @@ def network_libsvm_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return libsvm_lines(feature_table_network_pzs(spark, data_dir), 1)
 
 
-def jam_label_export(spark: SparkSession, data_dir: str, max_speed: float = 40.0, min_completeness: int = 50) -> DataFrame:
+def jam_label_export(spark: SparkSession, data_dir: str, jam_speed: float = 40.0, min_completeness: int = 50) -> DataFrame:
     """LIBSVM lines of the all-station table, labelled 1 for a traffic jam and 0 otherwise."""
     features = feature_table_network_pzs(spark, data_dir)
-    return libsvm_lines(features, jam_label(max_speed, min_completeness))
+    return libsvm_lines(features, jam_label(jam_speed, min_completeness))
+
+
+def jam_periods_pzs(spark: SparkSession, data_dir: str, jam_speed: float = 40.0, min_completeness: int = 50) -> DataFrame:
+    """Traffic jams per counting station, from their first to their last jammed bucket."""
+    return jam_periods(feature_table_network_pzs(spark, data_dir), MINUTES, jam_speed, min_completeness)
+
+
+def neighbour_speeds_pzs(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
+    """Per counting station and bucket: its speed and the mean speed at its nearest stations."""
+    return neighbour_speeds(_pzs_partials(spark, data_dir), Tables(spark, data_dir).gps(), count)
 
 
 def enriched_pzs_readings(spark: SparkSession, data_dir: str) -> DataFrame:

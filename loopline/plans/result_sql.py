@@ -324,50 +324,6 @@ FROM valid_pzs GROUP BY 1
 """
 
 
-def oracle_queries() -> dict[str, str]:
-    """Query name to DuckDB SQL, for the queries whose result SQL can state exactly."""
-    return {
-        "feature_table_pzs": STATION_182_FEATURES_SQL,
-        "feature_table_aba": STATION_1001_FEATURES_SQL,
-        "feature_table_7min_pzs": STATION_182_FEATURES_7MIN_SQL,
-        "feature_table_network_pzs": NETWORK_PZS_FEATURES_SQL,
-        "feature_table_network_aba": NETWORK_ABA_FEATURES_SQL,
-        "feature_table_both_layouts": BOTH_LAYOUTS_FEATURES_SQL,
-        "feature_table_preview": EARLIEST_200_FEATURES_SQL,
-        "feature_table_epoch_millis": NETWORK_PZS_FEATURES_EPOCH_MILLIS_SQL,
-        "feature_table_with_empty_buckets": FEATURES_WITH_EMPTY_BUCKETS_SQL,
-        "overfull_buckets": OVERFULL_BUCKETS_SQL,
-        "peak_buckets_top5": PEAK_BUCKETS_SQL,
-        "enrich_readings": ENRICHED_PZS_READINGS_SQL,
-        "speed_by_rain": SPEED_BY_RAIN_SQL,
-        "ingest_pzs_readings": VALID_PZS_READINGS_SQL,
-        "ingest_aba_readings": VALID_ABA_READINGS_SQL,
-        "reading_time_rejects": READING_TIME_REJECTS_SQL,
-        "ingest_sensor_gps": GPS_LOOKUP_SQL,
-        "ingest_temperature": VALID_TEMPERATURE_SQL,
-        "ingest_rainfall": VALID_RAINFALL_SQL,
-        "weather_table": MERGED_WEATHER_SQL,
-        "sensor_list": SENSOR_LIST_SQL,
-        "sensors_without_gps": SENSORS_WITHOUT_GPS_SQL,
-        "gps_conflicts": GPS_CONFLICTS_SQL,
-        "weather_hours_missing": WEATHER_HOURS_MISSING_SQL,
-        "weather_conflicts": WEATHER_CONFLICTS_SQL,
-        "sensor_coverage": SENSOR_COVERAGE_SQL,
-        "value_anomalies_by_sensor": VALUE_ANOMALIES_SQL,
-        "late_readings": LATE_READINGS_SQL,
-        "repeated_readings": REPEATED_READINGS_SQL,
-        "bucket_bounds": BUCKET_BOUNDS_SQL,
-        "daily_bucket_coverage": DAILY_BUCKET_COVERAGE_SQL,
-        "hourly_network_volume": HOURLY_NETWORK_VOLUME_SQL,
-        "approx_distinct_sensors_per_day": SENSORS_PER_DAY_SQL,
-        "feature_table_incremental": NETWORK_PZS_FEATURES_SQL,
-        "feature_table_stream": NETWORK_PZS_FEATURES_SQL,
-        "stream_ingest_readings": VALID_PZS_READINGS_SQL,
-    }
-
-
-# Single-operator queries.
-
 BOTH_LAYOUT_READINGS_SQL = f"""
 WITH {PARSED_READINGS_CTE.strip()}
 SELECT 'PZS' AS layout, sensor_id, ts, CAST(registration AS DOUBLE) AS registration, velocity FROM valid_pzs
@@ -477,42 +433,38 @@ SELECT sensor_id, count(*) AS rows,
 FROM f GROUP BY sensor_id
 """
 
+JAM_PERIODS_SQL = f"""
+WITH features AS ({NETWORK_PZS_FEATURES_SQL}),
+jammed AS (
+  SELECT sensor_id, ts, min(velocity) AS speed FROM features
+  WHERE velocity > 0 AND velocity < 40 AND completeness >= 50 GROUP BY ALL
+), edges AS (
+  SELECT *, coalesce(ts - lag(ts) OVER w <> INTERVAL 15 MINUTE, true) AS starts FROM jammed
+  WINDOW w AS (PARTITION BY sensor_id ORDER BY ts)
+), runs AS (
+  SELECT *, count(*) FILTER (WHERE starts) OVER (PARTITION BY sensor_id ORDER BY ts) AS run FROM edges
+)
+SELECT sensor_id, min(ts) AS start_ts, max(ts) + INTERVAL 15 MINUTE AS end_ts, count(*) AS buckets, min(speed) AS lowest_speed
+FROM runs GROUP BY sensor_id, run
+"""
 
-def operator_oracle_queries() -> dict[str, str]:
-    """Operator query name to DuckDB SQL."""
-    return {
-        "scan_pzs": VALID_PZS_READINGS_SQL,
-        "scan_aba": VALID_ABA_READINGS_SQL,
-        "scan_readings": BOTH_LAYOUT_READINGS_SQL,
-        "scan_gps": GPS_LOOKUP_SQL,
-        "scan_temperature": VALID_TEMPERATURE_SQL,
-        "scan_rainfall": VALID_RAINFALL_SQL,
-        "project_columns": VALID_PZS_READINGS_SQL,
-        "filter_sensor": STATION_182_READINGS_SQL,
-        "filter_positive_speed": POSITIVE_SPEED_READINGS_SQL,
-        "default_columns": VALID_ABA_READINGS_SQL,
-        "join_weather_series": MERGED_WEATHER_SQL,
-        "join_gps": READINGS_WITH_POSITIONS_SQL,
-        "join_weather_hour": READINGS_WITH_HOUR_WEATHER_SQL,
-        "join_bucket_speed": NETWORK_PZS_FEATURES_SQL,
-        "agg_registration": BUCKET_MEASURES_SQL,
-        "agg_reading_count": BUCKET_MEASURES_SQL,
-        "agg_mean_speed": BUCKET_MEASURES_SQL,
-        "distinct_sensors": DISTINCT_PZS_SENSORS_SQL,
-        "sort_by_time": NETWORK_PZS_FEATURES_SQL,
-        "preview_first_200": EARLIEST_200_FEATURES_SQL,
-        "parse_timestamp": PARSED_READING_TIMES_SQL,
-        "time_bucket": BUCKETED_READING_TIMES_SQL,
-        "next_bucket": BUCKET_BOUNDS_SQL,
-        "hour_key": READING_HOURS_SQL,
-        "completeness_pct": NETWORK_PZS_FEATURES_SQL,
-        "speed_fallback": NETWORK_PZS_FEATURES_SQL,
-        "epoch_millis": NETWORK_PZS_FEATURES_EPOCH_MILLIS_SQL,
-        "bucket_calendar": READING_SPAN_CALENDAR_SQL,
-        "summarize_buckets": NETWORK_PZS_FEATURES_SQL,
-        "feature_table": STATION_182_FEATURES_SQL,
-        "station_outages": STATION_OUTAGES_SQL,
-        "hourly_profile": HOURLY_PROFILE_SQL,
-        "lane_daily_volume": LANE_DAILY_VOLUME_SQL,
-        "weather_gap_share": WEATHER_GAP_SHARE_SQL,
-    }
+# Every pair of stations is measured here.
+NEIGHBOUR_SPEEDS_SQL = f"""
+WITH {PARSED_READINGS_CTE.strip()},
+buckets AS (
+  SELECT sensor_id, time_bucket(INTERVAL 15 MINUTE, ts, TIMESTAMP '1970-01-01') AS ts, avg(velocity) FILTER (WHERE velocity > 0) AS speed
+  FROM valid_pzs GROUP BY ALL
+), places AS (
+  SELECT DISTINCT sensor_id, radians(latitude) AS lat, radians(longitude) AS lon FROM sensor_gps
+  WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND sensor_id IN (SELECT sensor_id FROM buckets)
+), pairs AS (
+  SELECT a.sensor_id, b.sensor_id AS other,
+         min(asin(least(1, sqrt(sin((b.lat - a.lat) / 2) ** 2 + cos(a.lat) * cos(b.lat) * sin((b.lon - a.lon) / 2) ** 2)))) AS distance
+  FROM places a JOIN places b ON a.sensor_id <> b.sensor_id GROUP BY ALL
+), nearest AS (
+  SELECT sensor_id, other FROM pairs QUALIFY row_number() OVER (PARTITION BY sensor_id ORDER BY distance, other) <= 5
+)
+SELECT b.sensor_id, b.ts, any_value(b.speed) AS speed, count(o.speed) AS neighbours, avg(o.speed) AS neighbour_speed
+FROM buckets b LEFT JOIN nearest n ON n.sensor_id = b.sensor_id LEFT JOIN buckets o ON o.sensor_id = n.other AND o.ts = b.ts
+GROUP BY b.sensor_id, b.ts
+"""

@@ -184,7 +184,7 @@ def test_libsvm_lines_print_missing_features_as_nan(spark, tmp_path):
 
 def test_jam_label_needs_a_measured_speed_and_enough_readings(spark):
     rows = spark.createDataFrame([(30.0, 60), (40.0, 50), (0.0, 60), (30.0, 49), (41.0, 90)], "velocity DOUBLE, completeness INT")
-    assert [r[0] for r in rows.select(jam_label(40.0, 50)).collect()] == [1, 1, 0, 0, 0]
+    assert [r[0] for r in rows.select(jam_label(40.0, 50)).collect()] == [1, 0, 0, 0, 0]
 
 
 def test_bad_time_of_a_station_without_position_stops_the_job(spark, tmp_path):
