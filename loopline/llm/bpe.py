@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from loopline.llm.batches import append_columns, code_words, gather_runs
 
 # Encoded words a Python worker remembers; when full it keeps those of the last texts.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 200_000
 
 # White space as the vocabulary's normaliser sees it: unlike str.split, without U+001C to U+001F.
 _SPACE = regex.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")

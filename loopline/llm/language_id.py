@@ -22,6 +22,8 @@ from loopline.llm.batches import CodedWords, append_columns, code_words, sliced
 BUCKETS = 1 << 16
 ORDERS = (2, 3, 4)
 UNDETERMINED = "und"
+# Different words whose n-grams are held in memory together.
+WORDS_AT_ONCE = 20_000
 # The matrix sent to executors has a column for each language.
 MAX_LANGUAGES = 500
 
@@ -64,12 +66,16 @@ class LanguageModel:
     def scores(self, texts: pa.Array) -> np.ndarray:
         """Log-likelihood of each text (rows) in each language (columns)."""
         coded = code_words(texts)
-        bucket, word = hashed_ngrams(word_list(coded))
-        size = len(coded.words)
+        words = word_list(coded)
+        each = np.empty((len(self.languages), len(words)))
+        for lo in range(0, len(words), WORDS_AT_ONCE):
+            part = words[lo : lo + WORDS_AT_ONCE]
+            bucket, word = hashed_ngrams(part)
+            for k in range(len(self.languages)):
+                each[k, lo : lo + len(part)] = np.bincount(word, self.log_probability[bucket, k], len(part))
         out = np.empty((len(texts), len(self.languages)))
         for k in range(len(self.languages)):
-            each = np.bincount(word, self.log_probability[bucket, k], size)
-            out[:, k] = np.diff(np.concatenate([[0], np.cumsum(each[coded.codes])])[coded.starts])
+            out[:, k] = np.diff(np.concatenate([[0], np.cumsum(each[k][coded.codes])])[coded.starts])
         return out
 
     def predict(self, texts: pa.Array) -> tuple[pa.Array, pa.Array]:
