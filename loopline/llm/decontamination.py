@@ -77,9 +77,10 @@ class PassageFinder:
         """Passages as character positions in the original text, end exclusive."""
         if not hit.any():
             return []
-        places = [m.span() for m in _WORD.finditer(text)]
+        places = np.fromiter((at for m in _WORD.finditer(text) for at in m.span()), np.int64).reshape(-1, 2)
         edges = np.flatnonzero(np.diff(np.concatenate([[0], hit, [0]])))
-        return [{"start": places[a][0], "end": places[b - 1][1]} for a, b in zip(edges[::2], edges[1::2], strict=True)]
+        starts, ends = places[edges[::2], 0].tolist(), places[edges[1::2] - 1, 1].tolist()
+        return [{"start": a, "end": b} for a, b in zip(starts, ends, strict=True)]
 
 
 @lru_cache(maxsize=2)
