@@ -14,12 +14,22 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Text bytes handled at a time inside a task; a longer single text is a slice of its own.
 SLICE_BYTES = 4_000_000
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Send rows to Python in batches of about SLICE_BYTES, unless the session sets a size itself.
+
+    By row count alone, a batch of long texts could outgrow an executor.
+    """
+    if _BATCH_BYTES not in spark.conf.getAll:
+        spark.conf.set(_BATCH_BYTES, str(SLICE_BYTES))
 
 
 def sliced(batches: Iterable[pa.RecordBatch], sized_by: int, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -47,6 +57,7 @@ def append_columns(
     the arrays of the new fields. A kept column named like a new field gives
     way to it, as with ``withColumn``.
     """
+    limit_batches(df.sparkSession)
     new = StructType.fromDDL(fields)
     kept = [c for c in keep if c not in new.names]
     read = [*kept, *([] if column in kept else [column])]

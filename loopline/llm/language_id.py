@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loopline.llm.batches import CodedWords, append_columns, code_words, sliced
+from loopline.llm.batches import CodedWords, append_columns, code_words, limit_batches, sliced
 
 BUCKETS = 1 << 16
 ORDERS = (2, 3, 4)
@@ -104,6 +104,7 @@ def train(
     without text or label are left out; with no labelled rows at all, the model
     knows no language and calls every text undetermined.
     """
+    limit_batches(labelled.sparkSession)
     rows = labelled.select(
         F.col(f"`{lang}`").alias("lang"),
         F.col(f"`{text}`").alias("text"),

@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loopline.llm.batches import append_columns, code_words, sliced
+from loopline.llm.batches import append_columns, code_words, limit_batches, sliced
 
 PLACES = (-2, -1, 1, 2)
 _SCORED_AT_ONCE = 4096
@@ -117,6 +117,7 @@ class WindowNetwork:
 
 def learn_vocabulary(docs: DataFrame, text: str = "text", frequent: int = 192, classes: int = 64) -> Vocabulary:
     """The most frequent words by counts over all texts; ties in alphabetical order."""
+    limit_batches(docs.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in sliced(batches, 0):

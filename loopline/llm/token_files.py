@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 from tokenizers import Tokenizer
 
-from loopline.llm.batches import sliced
+from loopline.llm.batches import limit_batches, sliced
 from loopline.llm.bpe import TextEncoder, WordPieces, binary_ids, byte_alphabet
 
 FRAME_TOKENS = 1 << 18
@@ -170,6 +170,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, key: st
     """
     with open(tokenizer_path, encoding="utf-8") as f:
         spec = docs.sparkSession.sparkContext.broadcast(f.read())
+    limit_batches(docs.sparkSession)
     ordered = docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text"))
     ordered = ordered.repartitionByRange("key").sortWithinPartitions("key")
 
