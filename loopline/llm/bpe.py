@@ -27,6 +27,8 @@ REMEMBERED_WORDS = 200_000
 
 # White space as the vocabulary's normaliser sees it: unlike str.split, without U+001C to U+001F.
 _SPACE = regex.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
+# Letters that stay single letters when composed and lower-cased (unlike U+0130).
+_PLAIN_LETTER = r"[A-Za-z\x{C0}-\x{D6}\x{D8}-\x{F6}\x{F8}-\x{12F}\x{131}-\x{17F}]"
 _NO_PAIR = np.iinfo(np.int64).max
 _CELLS = 1 << 16  # tree leaves merged side by side, few enough to stay in a core's cache
 
@@ -61,8 +63,9 @@ class WordPieces:
 
     def cut(self, chunk: str) -> list[str | int]:
         """Lower-cased words of a chunk of text; a special token comes as its id."""
-        if chunk.isalpha() and "\u0130" not in chunk:
-            return [lowered(chunk)]
+        whole = lowered(chunk)
+        if whole.isalpha():  # composing and lower-casing can turn a letter into a letter and a mark
+            return [whole]
         out: list[str | int] = []
         for part in self.special_pattern.split(chunk) if "<|" in chunk else [chunk]:
             if part in self.special:
@@ -194,7 +197,7 @@ class TextEncoder:
         """The same words in fewer spellings: lower case, and a comma or full stop apart from its word."""
         if not pc.any(pc.match_substring(texts, "<|")).as_py():  # special tokens keep their case
             texts = pc.ascii_lower(texts)
-        return pc.replace_substring_regex(texts, r"(\pL)([.,])(\s)", r"\1 \2\3")
+        return pc.replace_substring_regex(texts, rf"({_PLAIN_LETTER})([.,])(\s)", r"\1 \2\3")
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts end to end, and where each text's ids start (one more at the end)."""

@@ -18,7 +18,9 @@ def path():
 
 
 def test_ids_and_decoded_text_match_the_library(spark, path):
-    texts = ODD + prose(5)
+    # Letters that become a letter and a mark once composed or lower-cased.
+    marked = ["ŞİŞLİ. end", "\u0958. x\u0958, \u0958", "\ufb1d, \ufb1d. \ufb1d"]
+    texts = ODD + marked + prose(5)
     docs = with_clashes(documents(spark, texts), "ids", "decoded", "key")
     rows = bpe.decode(bpe.encode(docs, path), path).orderBy("doc_id").collect()
     library = Tokenizer.from_file(path)
