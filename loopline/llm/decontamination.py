@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 from loopline.llm.batches import append_columns
 
-# Benchmark text that one automaton may hold, in characters.
-MAX_BENCHMARK_CHARS = 50_000_000
+# Benchmark text that one automaton may hold, in characters. Each Python worker
+# builds its own, at about 400 bytes a character.
+MAX_BENCHMARK_CHARS = 1_500_000
 
 _WORD = re.compile(r"[^\x00-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]+")
 # Bytes of words as they are, capitals in lower case, everything else a space.
