@@ -6,14 +6,15 @@ binary trie against itself: it follows pairs of nodes down together, adds up
 the bits in which their branches differ, and drops a pair once the sum exceeds
 the limit, or once all below it is known to be connected.
 
-With d bits allowed to differ, two fingerprints agree in at least one of d + 1
-bit blocks. Spark therefore deals fingerprints out by block value, and every
-group is a trie of its own.
+With d bits allowed to differ, two fingerprints agree in at least two of d + 2
+bit blocks. Spark therefore deals fingerprints out by the values of every two
+blocks, and every group is a trie of its own.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -164,13 +165,12 @@ def near_links(prints: DataFrame, max_distance: int) -> DataFrame:
     one edge for each of its members, however many pairs link.
     """
     prints = prints.toDF("simhash")
-    cuts = [64 * i // (max_distance + 1) for i in range(max_distance + 2)]
+    cuts = [64 * i // (max_distance + 2) for i in range(max_distance + 3)]
+    masks = [(1 << hi) - (1 << lo) for lo, hi in zip(cuts, cuts[1:], strict=False)]
+    signed = [(one | two) - (((one | two) >> 63) << 64) for one, two in combinations(masks, 2)]
     blocks = [
-        F.struct(
-            F.lit(i).alias("block"),
-            F.shiftrightunsigned("simhash", lo).bitwiseAND(F.lit((1 << (hi - lo)) - 1 if hi - lo < 64 else -1)).alias("value"),
-        )
-        for i, (lo, hi) in enumerate(zip(cuts, cuts[1:], strict=False))
+        F.struct(F.lit(i).alias("block"), F.col("simhash").bitwiseAND(F.lit(mask).cast("long")).alias("value"))
+        for i, mask in enumerate(signed)
     ]
     keyed = prints.select("simhash", F.inline(F.array(*blocks)))
     large = keyed.groupBy("block", "value").count().filter(F.col("count") > CHUNK)
