@@ -6,15 +6,17 @@ softmax over the tokens. A document's score is the sum of the log-probabilities
 of its words.
 
 Tokens are the most frequent words of the corpus; all other words fall into
-classes by their last two bytes. Each task trains the network on its own share
+classes by their last two bytes. The network predicts the class of such a word,
+and counts over the whole corpus give the word's share of its class. Each task trains the network on its own share
 of every document it holds, and the weights of all tasks are averaged after
 each round.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -23,34 +25,49 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loopline.llm.batches import append_columns, code_words, limit_batches, sliced
+from loopline.llm.work import written
 
 PLACES = (-2, -1, 1, 2)
+# Words of one class are told apart by this many checksums of their letters.
+SPELLINGS = 1 << 12
 _SCORED_AT_ONCE = 4096
 
 
 @dataclass
 class Vocabulary:
-    """Frequent words by id, then ``classes`` ids for all other words, then one for text edges."""
+    """Frequent words by id, then ``classes`` ids for all other words, then one for text edges.
+
+    ``shares`` holds the log-share of each spelling in the uses of its class.
+    """
 
     words: list[str]
     classes: int
+    shares: np.ndarray = field(default_factory=lambda: np.zeros(0, np.float32))
 
     @property
     def edge(self) -> int:
         return len(self.words) + self.classes
 
-    def tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Token ids of the texts end to end, and where each text starts (one more at the end)."""
+    def frequent(self, words: pa.Array) -> np.ndarray:
+        """Id of each frequent word, -1 for the others."""
+        return np.asarray(pc.fill_null(pc.index_in(words, pa.array(self.words, pa.string())), -1))
+
+    def spellings(self, words: pa.Array) -> np.ndarray:
+        """Class and checksum of each word as one number: its place in ``shares``."""
+        raw = words.cast(pa.binary()).to_pylist()
+        classes = np.fromiter((31 * w[-1] + w[-2:][0] if w else 0 for w in raw), np.int64, len(raw)) % self.classes
+        return classes * SPELLINGS + np.fromiter(map(zlib.crc32, raw), np.int64, len(raw)) % SPELLINGS
+
+    def tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Token ids of the texts end to end, where each text starts (one more at the end), and
+        the log-share of each word in its class (0 for frequent words)."""
         coded = code_words(pc.ascii_lower(texts))
         words = coded.words.cast(pa.string())
-        known = pc.fill_null(pc.index_in(words, pa.array(self.words, pa.string())), -1)
-        ends = np.frombuffer(words.buffers()[1], np.int32)[words.offset :][: len(words) + 1].astype(np.int64)
-        raw = np.frombuffer(words.buffers()[2] or b"\0", np.uint8)
-        last, before = raw[np.maximum(ends[1:] - 1, 0)], raw[np.maximum(ends[1:] - 2, ends[:-1])]
-        rare = len(self.words) + (31 * last.astype(np.int64) + before) % self.classes
-        ids = np.where(np.asarray(known) >= 0, np.asarray(known), rare)[coded.codes]
-        real = np.diff(ends)[coded.codes] > 0
-        return ids[real], np.concatenate([[0], np.cumsum(real)])[coded.starts]
+        known, spelling = self.frequent(words), self.spellings(words)
+        ids = np.where(known >= 0, known, len(self.words) + spelling // SPELLINGS)[coded.codes]
+        share = np.where(known >= 0, 0, self.shares[spelling])[coded.codes]
+        real = np.asarray(pc.binary_length(words))[coded.codes] > 0
+        return ids[real], np.concatenate([[0], np.cumsum(real)])[coded.starts], share[real]
 
 
 def windows(ids: np.ndarray, starts: np.ndarray, edge: int) -> np.ndarray:
@@ -116,7 +133,7 @@ class WindowNetwork:
 
 
 def learn_vocabulary(docs: DataFrame, text: str = "text", frequent: int = 192, classes: int = 64) -> Vocabulary:
-    """The most frequent words by counts over all texts; ties in alphabetical order."""
+    """The most frequent words by counts over all texts (ties in alphabetical order), and shares of the rest."""
     limit_batches(docs.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,8 +143,25 @@ def learn_vocabulary(docs: DataFrame, text: str = "text", frequent: int = 192, c
             yield pa.RecordBatch.from_arrays([coded.words, pa.array(uses)], names=["word", "uses"])
 
     counts = docs.select(F.col(f"`{text}`").alias("text")).mapInArrow(count, "word string, uses long").filter("word != ''")
-    top = counts.groupBy("word").agg(F.sum("uses").alias("uses")).orderBy(F.desc("uses"), "word").limit(frequent)
-    return Vocabulary([r["word"] for r in top.collect()], classes)
+    counts = written(counts.groupBy("word").agg(F.sum("uses").alias("uses")), "word-counts")
+    top = counts.orderBy(F.desc("uses"), "word").limit(frequent)
+    vocabulary = Vocabulary([r["word"] for r in top.collect()], classes)
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(classes * SPELLINGS)
+        for batch in batches:
+            words, rare = batch.column(0), vocabulary.frequent(batch.column(0)) < 0
+            total += np.bincount(vocabulary.spellings(words)[rare], np.asarray(batch.column(1))[rare], len(total))
+        at = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], names=["cell", "uses"])
+
+    # One row for each class and checksum at most reaches the driver.
+    cells = counts.mapInArrow(spell, "cell long, uses double").groupBy("cell").agg(F.sum("uses").alias("uses")).toArrow()
+    uses = np.full(classes * SPELLINGS, 0.5)
+    uses[np.asarray(cells["cell"])] += np.asarray(cells["uses"])
+    uses = uses.reshape(classes, SPELLINGS)
+    vocabulary.shares = np.log(uses / uses.sum(1, keepdims=True)).ravel().astype(np.float32)
+    return vocabulary
 
 
 @dataclass
@@ -164,7 +198,7 @@ def train(
             network, learned = shared.value.network(), 0
             squares = np.zeros_like(network.weights)
             for piece in sliced(batches, 0):
-                ids, starts = shared.value.vocabulary.tokens(piece.column(0))
+                ids, starts, _ = shared.value.vocabulary.tokens(piece.column(0))
                 context = windows(ids, starts, shared.value.vocabulary.edge)
                 network.learn(ids[turn::stride], context[:, turn::stride], squares, batch, rate)
                 learned += len(ids[turn::stride])
@@ -191,8 +225,8 @@ def score(docs: DataFrame, model: PseudoLikelihoodModel, text: str = "text", kee
         network, vocabulary = shared.value.network(), shared.value.vocabulary
 
         def run(texts: pa.Array) -> list[pa.Array]:
-            ids, starts = vocabulary.tokens(texts)
-            each = network.score(ids, windows(ids, starts, vocabulary.edge))
+            ids, starts, shares = vocabulary.tokens(texts)
+            each = network.score(ids, windows(ids, starts, vocabulary.edge)) + shares
             total, count = np.diff(np.concatenate([[0], np.cumsum(each)])[starts]), np.diff(starts)
             return [pa.array(count), pa.array(total), pa.array(total / np.maximum(count, 1), mask=count == 0)]
 
