@@ -7,9 +7,9 @@ of its words.
 
 Tokens are the most frequent words of the corpus; all other words fall into
 classes by their last two bytes. The network predicts the class of such a word,
-and counts over the whole corpus give the word's share of its class. Each task trains the network on its own share
-of every document it holds, and the weights of all tasks are averaged after
-each round.
+and counts over the whole corpus give the word's share of its class. Each task trains
+the network on every word of the documents it holds, and the weights of all
+tasks are averaged after each round.
 """
 
 from __future__ import annotations
@@ -180,11 +180,11 @@ def train(
     text: str = "text",
     width: int = 24,
     rounds: int = 2,
-    stride: int = 8,
+    stride: int = 1,
     batch: int = 512,
     rate: float = 0.1,
 ) -> PseudoLikelihoodModel:
-    """Train on every ``stride``-th word of all texts, other words in each round.
+    """Train on every word of all texts in each round, or on every ``stride``-th, other ones each time.
 
     Within a round tasks start from the same weights; afterwards these are
     averaged by the number of words each task learned from.
