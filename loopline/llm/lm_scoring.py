@@ -1,73 +1,98 @@
 """Masked pseudo-likelihood of documents under a small bidirectional network.
 
-Every word is hidden in turn and predicted from the two words on either side.
-The network sums an embedding for each of the four places, applies tanh and a
-softmax over the tokens. A document's score is the sum of the log-probabilities
-of its words.
-
-Tokens are the most frequent words of the corpus; all other words fall into
-classes by their last two bytes. The network predicts the class of such a word,
-and counts over the whole corpus give the word's share of its class. Each task trains
-the network on every word of the documents it holds, and the weights of all
-tasks are averaged after each round.
+Texts are sequences of tokens: the most frequent words of the corpus as they
+are, and all other words spelled in pieces of one to five bytes, so that no two
+words look alike. Every token is hidden in turn and predicted from the two
+tokens on either side. The network sums an embedding for each of the four
+places, applies tanh and two softmax levels: the group of the token, then the
+token within its group. A document's score is the sum of the log-probabilities
+of its tokens.
+
+Pieces and the network's starting point come from the counts of all words of the
+corpus. Each task trains the network on every word of the documents it holds,
+and the weights of all tasks are averaged after each round.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from functools import cached_property
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loopline.llm.batches import append_columns, code_words, limit_batches, sliced
+from loopline.llm.batches import append_columns, code_words, gather_runs, limit_batches, sliced
 from loopline.llm.work import written
 
 PLACES = (-2, -1, 1, 2)
-# Words of one class are told apart by this many checksums of their letters.
-SPELLINGS = 1 << 12
-_SCORED_AT_ONCE = 4096
+LONGEST_PIECE = 5
+GROUP = 32
+_SCORED_AT_ONCE = 8192
 
 
 @dataclass
 class Vocabulary:
-    """Frequent words by id, then ``classes`` ids for all other words, then one for text edges.
+    """Frequent words by id, then ``pieces`` of all other words, then one id for text edges.
 
-    ``shares`` holds the log-share of each spelling in the uses of its class.
+    A piece at the start of a word begins with a space. Every single byte is a
+    piece, so any word can be spelled. ``uses`` counts each token in the corpus.
     """
 
     words: list[str]
-    classes: int
-    shares: np.ndarray = field(default_factory=lambda: np.zeros(0, np.float32))
+    pieces: list[bytes]
+    uses: np.ndarray = field(default_factory=lambda: np.zeros(0))
 
     @property
     def edge(self) -> int:
-        return len(self.words) + self.classes
+        return len(self.words) + len(self.pieces)
+
+    @cached_property
+    def speller(self) -> ahocorasick.Automaton:
+        automaton = ahocorasick.Automaton()
+        for i, piece in enumerate(self.pieces, len(self.words)):
+            automaton.add_word(piece.decode("latin-1"), i)
+        automaton.make_automaton()
+        return automaton
 
     def frequent(self, words: pa.Array) -> np.ndarray:
         """Id of each frequent word, -1 for the others."""
         return np.asarray(pc.fill_null(pc.index_in(words, pa.array(self.words, pa.string())), -1))
 
-    def spellings(self, words: pa.Array) -> np.ndarray:
-        """Class and checksum of each word as one number: its place in ``shares``."""
-        raw = words.cast(pa.binary()).to_pylist()
-        classes = np.fromiter((31 * w[-1] + w[-2:][0] if w else 0 for w in raw), np.int64, len(raw)) % self.classes
-        return classes * SPELLINGS + np.fromiter(map(zlib.crc32, raw), np.int64, len(raw)) % SPELLINGS
+    def spell(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of the words end to end, and where each word starts (one more at the end)."""
+        known = self.frequent(words)
+        rare = words.filter(pa.array(known < 0))
+        letters = joined(rare).decode("latin-1")
+        pieces = np.fromiter((i for _, i in self.speller.iter_long(letters)), np.int64) if letters else np.zeros(0, np.int64)
+        first = np.array([p[:1] == b" " for p in self.pieces])[pieces - len(self.words)]
+        lengths = np.ones(len(words), np.int64)
+        lengths[known < 0] = np.diff(np.append(np.flatnonzero(first), len(pieces)))
+        starts = np.concatenate([[0], np.cumsum(lengths)])
+        ids = np.empty(starts[-1], np.int64)
+        ids[np.repeat(known < 0, lengths)] = pieces
+        ids[starts[:-1][known >= 0]] = known[known >= 0]
+        return ids, starts
 
     def tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Token ids of the texts end to end, where each text starts (one more at the end), and
-        the log-share of each word in its class (0 for frequent words)."""
+        the number of words of each text."""
         coded = code_words(pc.ascii_lower(texts))
         words = coded.words.cast(pa.string())
-        known, spelling = self.frequent(words), self.spellings(words)
-        ids = np.where(known >= 0, known, len(self.words) + spelling // SPELLINGS)[coded.codes]
-        share = np.where(known >= 0, 0, self.shares[spelling])[coded.codes]
-        real = np.asarray(pc.binary_length(words))[coded.codes] > 0
-        return ids[real], np.concatenate([[0], np.cumsum(real)])[coded.starts], share[real]
+        spelled, at = self.spell(words)
+        lengths = np.where(np.asarray(pc.binary_length(words)) > 0, np.diff(at), 0)[coded.codes]
+        ids = spelled[gather_runs(at[coded.codes], lengths)]
+        starts = np.concatenate([[0], np.cumsum(lengths)])[coded.starts]
+        return ids, starts, np.diff(np.concatenate([[0], np.cumsum(lengths > 0)])[coded.starts])
+
+
+def joined(words: pa.Array) -> bytes:
+    """The words' bytes with a space before each."""
+    return b"".join(b" " + w for w in words.cast(pa.binary()).to_pylist())
 
 
 def windows(ids: np.ndarray, starts: np.ndarray, edge: int) -> np.ndarray:
@@ -80,60 +105,95 @@ def windows(ids: np.ndarray, starts: np.ndarray, edge: int) -> np.ndarray:
     return np.stack([padded[at + place] for place in PLACES])
 
 
+def in_groups(ids: np.ndarray) -> tuple[np.ndarray, list[tuple[int, int, int]]]:
+    """An order that puts tokens of one group side by side, and each group with its start and end there."""
+    groups = (ids // GROUP).astype(np.int16)
+    order = np.argsort(groups, kind="stable")
+    ends = np.cumsum(np.bincount(groups))
+    return order, [(g, lo, hi) for g, (lo, hi) in enumerate(zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True)) if lo < hi]
+
+
+def softmax(logits: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Probabilities in each row, written over ``logits``, and the log-probability of the chosen column."""
+    logits -= logits.max(1, keepdims=True)
+    picked = logits[np.arange(len(chosen)), chosen]
+    total = np.exp(logits, out=logits).sum(1, keepdims=True)
+    logits /= total
+    return logits, picked - np.log(total[:, 0])
+
+
 class WindowNetwork:
     """Weights of the network as one flat array, with views of its parts."""
 
     def __init__(self, vocabulary: Vocabulary, width: int, weights: np.ndarray | None = None) -> None:
         size = vocabulary.edge
-        shapes = [(len(PLACES), size + 1, width), (width,), (width, size), (size,)]
+        groups = -(-size // GROUP)
+        shapes = [(len(PLACES), size + 1, width), (width,), (width, groups), (groups,), (groups, width, GROUP), (groups, GROUP)]
         total = sum(int(np.prod(s)) for s in shapes)
-        if weights is None:
+        fresh = weights is None
+        if fresh:
             weights = np.random.default_rng(0).normal(0, 0.1, total)
         self.weights = weights.astype(np.float32)
         parts = np.split(self.weights, np.cumsum([int(np.prod(s)) for s in shapes])[:-1])
-        self.embedding, self.bias, self.output, self.prior = (p.reshape(s) for p, s in zip(parts, shapes, strict=True))
+        self.embedding, self.bias, self.group, self.group_prior, self.member, self.member_prior = (
+            p.reshape(s) for p, s in zip(parts, shapes, strict=True)
+        )
+        if fresh:
+            # Without any context, tokens are as likely as in the corpus; places beyond the last token never occur.
+            uses = np.full(groups * GROUP, 1e-9)
+            uses[:size] = vocabulary.uses + 0.5
+            uses = uses.reshape(groups, GROUP)
+            self.group_prior[:] = np.log(uses.sum(1) / uses.sum())
+            self.member_prior[:] = np.log(uses / uses.sum(1, keepdims=True))
 
     def hidden(self, context: np.ndarray) -> np.ndarray:
         return np.tanh(sum(self.embedding[k][context[k]] for k in range(len(PLACES))) + self.bias)
 
-    def log_probabilities(self, hidden: np.ndarray) -> np.ndarray:
-        logits = hidden @ self.output + self.prior
-        logits -= logits.max(1, keepdims=True)
-        return logits - np.log(np.exp(logits).sum(1, keepdims=True))
-
     def score(self, ids: np.ndarray, context: np.ndarray) -> np.ndarray:
         """Log-probability of every token given its window."""
         out = np.empty(len(ids))
-        for lo in range(0, len(ids), _SCORED_AT_ONCE):
-            part = ids[lo : lo + _SCORED_AT_ONCE]
-            logits = self.hidden(context[:, lo : lo + _SCORED_AT_ONCE]) @ self.output + self.prior
-            top = logits.max(1)
-            chosen = logits[np.arange(len(part)), part]
-            logits -= top[:, None]
-            out[lo : lo + len(part)] = chosen - top - np.log(np.exp(logits, out=logits).sum(1))
+        for start in range(0, len(ids), _SCORED_AT_ONCE):
+            part = ids[start : start + _SCORED_AT_ONCE]
+            order, groups = in_groups(part)
+            part = part[order]
+            hidden = self.hidden(context[:, start + order])
+            _, each = softmax(hidden @ self.group + self.group_prior, part // GROUP)
+            for g, lo, hi in groups:
+                each[lo:hi] += softmax(hidden[lo:hi] @ self.member[g] + self.member_prior[g], part[lo:hi] % GROUP)[1]
+            out[start + order] = each
         return out
 
     def learn(self, ids: np.ndarray, context: np.ndarray, squares: np.ndarray, batch: int, rate: float) -> None:
         """One pass of adaptive gradient steps; ``squares`` sums the squared gradients so far."""
         size, width = self.embedding.shape[1:]
-        for lo in range(0, len(ids), batch):
-            part, near = ids[lo : lo + batch], context[:, lo : lo + batch]
+        cells = np.arange(width)
+        places = size * np.arange(len(PLACES))[:, None]
+        for start in range(0, len(ids), batch):
+            part = ids[start : start + batch]
+            order, groups = in_groups(part)
+            part, near = part[order], context[:, start + order]
             hidden = self.hidden(near)
-            error = np.exp(self.log_probabilities(hidden))
-            error[np.arange(len(part)), part] -= 1
-            error /= len(part)
-            back = (error @ self.output.T) * (1 - hidden**2)
-            cells = np.arange(width)
-            embedding = [
-                np.bincount((near[k][:, None] * width + cells).ravel(), back.ravel(), size * width) for k in range(len(PLACES))
-            ]
-            step = np.concatenate([*embedding, back.sum(0), (hidden.T @ error).ravel(), error.sum(0)]).astype(np.float32)
+            error, _ = softmax(hidden @ self.group + self.group_prior, part // GROUP)
+            error[np.arange(len(part)), part // GROUP] -= 1
+            back = error @ self.group.T
+            member, member_prior = np.zeros_like(self.member), np.zeros_like(self.member_prior)
+            for g, lo, hi in groups:
+                within, _ = softmax(hidden[lo:hi] @ self.member[g] + self.member_prior[g], part[lo:hi] % GROUP)
+                within[np.arange(hi - lo), part[lo:hi] % GROUP] -= 1
+                back[lo:hi] += within @ self.member[g].T
+                member[g], member_prior[g] = hidden[lo:hi].T @ within, within.sum(0)
+            back *= 1 - hidden**2
+            at = ((near + places)[:, :, None] * width + cells).ravel()
+            embedding = np.bincount(at, np.tile(back.ravel(), len(PLACES)), len(PLACES) * size * width)
+            parts = [embedding, back.sum(0), (hidden.T @ error).ravel(), error.sum(0), member.ravel(), member_prior.ravel()]
+            step = np.concatenate(parts, dtype=np.float32, casting="same_kind") / np.float32(len(part))
             squares += step**2
             self.weights -= rate * step / (np.sqrt(squares) + 1e-6)
 
 
-def learn_vocabulary(docs: DataFrame, text: str = "text", frequent: int = 192, classes: int = 64) -> Vocabulary:
-    """The most frequent words by counts over all texts (ties in alphabetical order), and shares of the rest."""
+def learn_vocabulary(docs: DataFrame, text: str = "text", frequent: int = 192, pieces: int = 576) -> Vocabulary:
+    """The most frequent words by counts over all texts (ties in alphabetical order), and the
+    pieces that cover most letters of all other words, besides the single bytes."""
     limit_batches(docs.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,22 +205,37 @@ def learn_vocabulary(docs: DataFrame, text: str = "text", frequent: int = 192, c
     counts = docs.select(F.col(f"`{text}`").alias("text")).mapInArrow(count, "word string, uses long").filter("word != ''")
     counts = written(counts.groupBy("word").agg(F.sum("uses").alias("uses")), "word-counts")
     top = counts.orderBy(F.desc("uses"), "word").limit(frequent)
-    vocabulary = Vocabulary([r["word"] for r in top.collect()], classes)
+    vocabulary = Vocabulary([r["word"] for r in top.collect()], [])
 
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(classes * SPELLINGS)
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rare = vocabulary.frequent(batch.column(0)) < 0
+            letters = np.frombuffer(joined(batch.column(0).filter(pa.array(rare))), np.uint8).astype(np.int64)
+            uses = np.asarray(batch.column(1))[rare][np.cumsum(letters == 32) - 1]
+            code, whole = letters, np.ones(len(letters), bool)
+            for length in range(2, LONGEST_PIECE + 1):
+                code = code[:-1] << 8 | letters[length - 1 :]
+                whole = whole[:-1] & (letters[length - 1 :] != 32)
+                found, at = np.unique(code[whole], return_inverse=True)
+                total = np.bincount(at, uses[: len(code)][whole], len(found))
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), length)), pa.array(found), pa.array(total)], names=["length", "code", "uses"])
+
+    cuts = counts.mapInArrow(cut, "length long, code long, uses double").groupBy("length", "code").agg(F.sum("uses").alias("uses"))
+    best = cuts.orderBy(F.desc(F.col("uses") * (F.col("length") - 1)), "length", "code").limit(pieces).collect()
+    chosen = [r["code"].to_bytes(r["length"], "big") for r in best]
+    vocabulary = Vocabulary(vocabulary.words, sorted([*(bytes([b]) for b in range(256)), *chosen]))
+
+    def use(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(vocabulary.edge)
         for batch in batches:
-            words, rare = batch.column(0), vocabulary.frequent(batch.column(0)) < 0
-            total += np.bincount(vocabulary.spellings(words)[rare], np.asarray(batch.column(1))[rare], len(total))
-        at = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], names=["cell", "uses"])
-
-    # One row for each class and checksum at most reaches the driver.
-    cells = counts.mapInArrow(spell, "cell long, uses double").groupBy("cell").agg(F.sum("uses").alias("uses")).toArrow()
-    uses = np.full(classes * SPELLINGS, 0.5)
-    uses[np.asarray(cells["cell"])] += np.asarray(cells["uses"])
-    uses = uses.reshape(classes, SPELLINGS)
-    vocabulary.shares = np.log(uses / uses.sum(1, keepdims=True)).ravel().astype(np.float32)
+            ids, starts = vocabulary.spell(batch.column(0))
+            total += np.bincount(ids, np.repeat(np.asarray(batch.column(1)), np.diff(starts)), len(total))
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], names=["token", "uses"])
+
+    # One row for each token reaches the driver.
+    tokens = counts.mapInArrow(use, "token long, uses double").groupBy("token").agg(F.sum("uses").alias("uses")).toArrow()
+    vocabulary.uses = np.zeros(vocabulary.edge)
+    vocabulary.uses[np.asarray(tokens["token"])] = np.asarray(tokens["uses"])
     return vocabulary
 
 
@@ -184,10 +259,10 @@ def train(
     batch: int = 512,
     rate: float = 0.1,
 ) -> PseudoLikelihoodModel:
-    """Train on every word of all texts in each round, or on every ``stride``-th, other ones each time.
+    """Train on every token of all texts in each round, or on every ``stride``-th, other ones each time.
 
     Within a round tasks start from the same weights; afterwards these are
-    averaged by the number of words each task learned from.
+    averaged by the number of tokens each task learned from.
     """
     texts = docs.select(F.col(f"`{text}`").alias("text"))
     model = PseudoLikelihoodModel(vocabulary, width, WindowNetwork(vocabulary, width).weights)
@@ -225,9 +300,9 @@ def score(docs: DataFrame, model: PseudoLikelihoodModel, text: str = "text", kee
         network, vocabulary = shared.value.network(), shared.value.vocabulary
 
         def run(texts: pa.Array) -> list[pa.Array]:
-            ids, starts, shares = vocabulary.tokens(texts)
-            each = network.score(ids, windows(ids, starts, vocabulary.edge)) + shares
-            total, count = np.diff(np.concatenate([[0], np.cumsum(each)])[starts]), np.diff(starts)
+            ids, starts, count = vocabulary.tokens(texts)
+            each = network.score(ids, windows(ids, starts, vocabulary.edge))
+            total = np.diff(np.concatenate([[0], np.cumsum(each)])[starts])
             return [pa.array(count), pa.array(total), pa.array(total / np.maximum(count, 1), mask=count == 0)]
 
         return run
