@@ -32,6 +32,20 @@ def test_passages_match_brute_force(spark):
         assert sum(len(word.findall(text[p.start : p.end])) for p in row.passages) == len(hit)
 
 
+def test_large_benchmarks_are_searched_in_blocks(spark, monkeypatch):
+    long = prose(1, 3, words=60)[0]
+    items = [(1, prose(1, 9)[0]), (2, "short item"), (None, "other short item"), (3, None), (4, long), (4, prose(1, 5)[0])]
+    benchmark = spark.createDataFrame(items, "item_id LONG, text STRING")
+    words = long.split()
+    texts = [*ODD, f"a {long} {items[0][1]} b", " ".join(words[20:45]), "other short item short item", f"{words[0]} {items[5][1]}", " ".join(words[51:])]
+    docs = with_clashes(documents(spark, texts), "item_id", "items")
+    whole = decontamination.find_passages(docs, benchmark).orderBy("doc_id").collect()
+    monkeypatch.setattr(decontamination, "MAX_BENCHMARK_CHARS", 150)
+    assert len(list(decontamination.dealt([i for i in items if i[1]], 10, 150))) > 3
+    assert decontamination.find_passages(docs, benchmark).orderBy("doc_id").collect() == whole
+    assert sum(r.n_hit > 0 for r in whole) == 4
+
+
 def test_quality_counts_match_brute_force(spark):
     repeated = "one two three four five six. "
     texts = [*ODD, repeated * 3, "a b c d e f a b c d e", "w w w w w w w", "#1 *2* $3 | <b>", *prose(3)]
