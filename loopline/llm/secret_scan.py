@@ -1,7 +1,7 @@
 """Secrets in text: known formats, and random-looking strings by Markov models.
 
 Two first-order Markov models over characters are trained from labelled
-strings: random ones, as in keys and tokens, and ordinary identifiers. A string
+strings: random ones, as in keys and tokens, and ordinary identifiers and long words. A string
 counts as a secret when its log-likelihood ratio per character lies above that
 of every ordinary string held back from training.
 """
@@ -38,15 +38,35 @@ _WORDS = (
     "temporary test text thread time title total trace track transfer type unit update upload user value vector version view "
     "weather window worker year zone"
 ).split()
+# Ordinary words as long as a key, in the languages of common corpora.
+_LONG_WORDS = (
+    "internationalization institutionalization counterrevolutionaries electroencephalogram uncharacteristically "
+    "deinstitutionalization compartmentalization incomprehensibilities otorhinolaryngologist psychopharmacological "
+    "geschwindigkeitsbegrenzung krankenversicherungskarte bundesverfassungsgericht aufenthaltsgenehmigung "
+    "rechtsschutzversicherung arbeitsunfähigkeitsbescheinigung donaudampfschifffahrtsgesellschaft wahrscheinlichkeitsrechnung "
+    "straßenverkehrsordnung lebensmittelunverträglichkeit anticonstitutionnellement intergouvernementalisation "
+    "constitutionnellement professionnalisation electroencefalografista "
+    "otorrinolaringologo desproporcionadamente internacionalizacion constitucionalmente contrarrevolucionario "
+    "inconstitucionalissimamente otorrinolaringologista precipitevolissimevolmente "
+    "internazionalizzazione sovramagnificentissimamente elettroencefalogramma verantwoordelijkheidsgevoel "
+    "arbeidsongeschiktheidsverzekering aansprakelijkheidsverzekering "
+).split()
 
 
 def sample_strings(count: int = 4_000, seed: int = 1) -> tuple[list[str], list[str]]:
-    """Made-up labelled strings: random ones and ordinary identifiers, ``count`` of each."""
+    """Made-up labelled strings: random ones, and ordinary identifiers, long words and drawn lines, ``count`` of each."""
     draw = np.random.default_rng(seed)
     alphabets = [_LETTERS[:62], _LETTERS[:64], _LETTERS[26:62], _LETTERS[:62]]
     secret = ["".join(draw.choice(list(alphabets[i % 4]), draw.integers(20, 64))) for i in range(count)]
     ordinary = []
     for i in range(count):
+        if i % 8 in (3, 5):
+            word = str(draw.choice(_LONG_WORDS))
+            ordinary.append((word, word.capitalize(), word.upper())[i % 3])
+            continue
+        if i % 16 == 7:  # drawn lines and placeholders of one character, each in turn
+            ordinary.append(_LETTERS[i // 16 % len(_LETTERS)] * int(draw.integers(20, 81)))
+            continue
         words = [str(w) for w in draw.choice(_WORDS, draw.integers(3, 7))]
         if i % 3 == 0:
             words = [w.capitalize() for w in words]
@@ -106,7 +126,7 @@ def find_secrets(text: str | None, model: RandomnessModel) -> list[tuple[int, in
     known = sorted((a, b) for a, _, b in spans)
     for m in _CANDIDATE.finditer(text):
         a, b = m.span()
-        if any(map(str.isdigit, m[0])) and model.score(m[0]) > model.threshold:
+        if model.score(m[0]) > model.threshold:
             while known and known[0][1] <= a:  # candidates come in order
                 known.pop(0)
             if not known or known[0][0] >= b:
@@ -127,7 +147,7 @@ def scan(docs: DataFrame, model: RandomnessModel, text: str = "text", keep: list
     def make() -> Callable[[pa.Array], list[pa.Array]]:
         def run(texts: pa.Array) -> list[pa.Array]:
             # One linear pass finds the texts worth a closer look.
-            likely = np.asarray(pc.fill_null(pc.match_substring_regex(texts, r"[0-9:=]|[0-9a-f]{16}|AKIA"), False))
+            likely = np.asarray(pc.fill_null(pc.match_substring_regex(texts, r"[:=]|[0-9a-f]{16}|AKIA|[A-Za-z0-9+/_=-]{20}"), False))
             found = [[] for _ in range(len(texts))]
             for i in np.flatnonzero(likely):
                 found[i] = [{"start": a, "kind": KINDS[k], "end": b} for a, k, b in find_secrets(texts[i].as_py(), shared.value)]
