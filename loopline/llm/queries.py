@@ -5,13 +5,27 @@ Every function takes a session and the folder of the tables.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loopline.llm import bpe, decontamination, language_id, lm_scoring, personal_data, quality_rules, secret_scan, sharding, simhash, token_files
-from loopline.llm.work import work_folder, written
+from loopline.llm import (
+    bpe,
+    centroids,
+    decontamination,
+    language_id,
+    lm_scoring,
+    personal_data,
+    quality_classifier,
+    quality_rules,
+    secret_scan,
+    sharding,
+    simhash,
+    token_files,
+)
+from loopline.llm.work import discard, work_folder, written
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,3 +162,31 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(spelled(F.col("known")), 256).alias("base_sha256"),
         spelled(F.col("spans")).alias("spans"),
     )
+
+
+def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of each document by a classifier; a fifth of them, chosen by id, is never learned from."""
+    docs = read_documents(spark, data_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    model = quality_classifier.train(docs, labels.filter(~held_out))
+    found = quality_classifier.score(docs, model, keep=["doc_id"])
+    return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster of each embedding with the squared distances of its cluster and of all, and its centroid's digest."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    order = F.sha2(F.concat(F.lit("1:"), F.col("key").cast("string")).cast("binary"), 256)
+    found, centres = centroids.cluster_vectors(vectors, "embedding", "vec_id", order)
+    found = written(found, "clusters")
+    sums = {r["cluster"]: r["total"] for r in found.groupBy("cluster").agg(F.sum("distance").alias("total")).collect()}
+    spelled_out = [",".join(str(int(x)) for x in centre) for centre in centres]
+    # One row for each centroid.
+    clusters = spark.createDataFrame(
+        [(j, sums.get(j, 0), sum(sums.values()), hashlib.sha256(c.encode()).hexdigest()) for j, c in enumerate(spelled_out)],
+        "cluster int, cluster_inertia long, inertia long, centroid_sha256 string",
+    )
+    return found.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loopline.session import checkpoint_dir
 
+# Folders made by ``written`` in this process, by the table that reads them.
+_made: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def work_folder(spark: SparkSession, name: str) -> str:
     """A new folder name below the shared checkpoint folder."""
@@ -21,4 +25,18 @@ def written(df: DataFrame, name: str) -> DataFrame:
     """
     folder = work_folder(df.sparkSession, name)
     df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    table = df.sparkSession.read.schema(df.schema).parquet(folder)
+    _made[table] = folder
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Delete the files behind a table that ``written`` returned, once nothing reads it any more.
+
+    Any other table is left alone.
+    """
+    folder = _made.pop(table, None)
+    if folder:
+        spark = table.sparkSession
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
