@@ -31,8 +31,10 @@ from loopline.llm.work import written
 
 PLACES = (-2, -1, 1, 2)
 LONGEST_PIECE = 5
-GROUP = 32
+GROUP = 64
 _SCORED_AT_ONCE = 8192
+# Bytes of packed token ids that a task handles at a time; a longer text is handled whole.
+_TOKEN_BYTES = 1_000_000
 
 
 @dataclass
@@ -51,6 +53,11 @@ class Vocabulary:
     def edge(self) -> int:
         return len(self.words) + len(self.pieces)
 
+    @property
+    def id_type(self) -> np.dtype:
+        """The smallest unsigned integer that holds every id."""
+        return np.min_scalar_type(self.edge)
+
     @cached_property
     def speller(self) -> ahocorasick.Automaton:
         automaton = ahocorasick.Automaton()
@@ -114,21 +121,24 @@ def in_groups(ids: np.ndarray) -> tuple[np.ndarray, list[tuple[int, int, int]]]:
 
 
 def softmax(logits: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Probabilities in each row, written over ``logits``, and the log-probability of the chosen column."""
-    logits -= logits.max(1, keepdims=True)
-    picked = logits[np.arange(len(chosen)), chosen]
-    total = np.exp(logits, out=logits).sum(1, keepdims=True)
+    """Probabilities in each column, written over ``logits``, and the log-probability of the chosen row."""
+    logits -= logits.max(0)
+    picked = logits[chosen, np.arange(len(chosen))]
+    total = np.exp(logits, out=logits).sum(0)
     logits /= total
-    return logits, picked - np.log(total[:, 0])
+    return logits, picked - np.log(total)
 
 
 class WindowNetwork:
-    """Weights of the network as one flat array, with views of its parts."""
+    """Weights of the network as one flat array, with views of its parts.
+
+    Tokens are columns everywhere, so that sums over a layer run along whole rows.
+    """
 
     def __init__(self, vocabulary: Vocabulary, width: int, weights: np.ndarray | None = None) -> None:
         size = vocabulary.edge
         groups = -(-size // GROUP)
-        shapes = [(len(PLACES), size + 1, width), (width,), (width, groups), (groups,), (groups, width, GROUP), (groups, GROUP)]
+        shapes = [(len(PLACES), width, size + 1), (width, 1), (groups, width), (groups, 1), (groups, GROUP, width), (groups, GROUP, 1)]
         total = sum(int(np.prod(s)) for s in shapes)
         fresh = weights is None
         if fresh:
@@ -142,12 +152,16 @@ class WindowNetwork:
             # Without any context, tokens are as likely as in the corpus; places beyond the last token never occur.
             uses = np.full(groups * GROUP, 1e-9)
             uses[:size] = vocabulary.uses + 0.5
-            uses = uses.reshape(groups, GROUP)
+            uses = uses.reshape(groups, GROUP, 1)
             self.group_prior[:] = np.log(uses.sum(1) / uses.sum())
             self.member_prior[:] = np.log(uses / uses.sum(1, keepdims=True))
 
     def hidden(self, context: np.ndarray) -> np.ndarray:
-        return np.tanh(sum(self.embedding[k][context[k]] for k in range(len(PLACES))) + self.bias)
+        total = self.embedding[0].take(context[0], axis=1)
+        for place in range(1, len(PLACES)):
+            total += self.embedding[place].take(context[place], axis=1)
+        total += self.bias
+        return np.tanh(total, out=total)
 
     def score(self, ids: np.ndarray, context: np.ndarray) -> np.ndarray:
         """Log-probability of every token given its window."""
@@ -157,41 +171,40 @@ class WindowNetwork:
             order, groups = in_groups(part)
             part = part[order]
             hidden = self.hidden(context[:, start + order])
-            _, each = softmax(hidden @ self.group + self.group_prior, part // GROUP)
+            _, each = softmax(self.group @ hidden + self.group_prior, part // GROUP)
             for g, lo, hi in groups:
-                each[lo:hi] += softmax(hidden[lo:hi] @ self.member[g] + self.member_prior[g], part[lo:hi] % GROUP)[1]
+                each[lo:hi] += softmax(self.member[g] @ hidden[:, lo:hi] + self.member_prior[g], part[lo:hi] % GROUP)[1]
             out[start + order] = each
         return out
 
     def learn(self, ids: np.ndarray, context: np.ndarray, squares: np.ndarray, batch: int, rate: float) -> None:
         """One pass of adaptive gradient steps; ``squares`` sums the squared gradients so far."""
-        size, width = self.embedding.shape[1:]
-        cells = np.arange(width)
-        places = size * np.arange(len(PLACES))[:, None]
+        size = self.embedding.shape[2]
         for start in range(0, len(ids), batch):
             part = ids[start : start + batch]
             order, groups = in_groups(part)
             part, near = part[order], context[:, start + order]
             hidden = self.hidden(near)
-            error, _ = softmax(hidden @ self.group + self.group_prior, part // GROUP)
-            error[np.arange(len(part)), part // GROUP] -= 1
-            back = error @ self.group.T
+            error, _ = softmax(self.group @ hidden + self.group_prior, part // GROUP)
+            error[part // GROUP, np.arange(len(part))] -= 1
+            back = self.group.T @ error
             member, member_prior = np.zeros_like(self.member), np.zeros_like(self.member_prior)
             for g, lo, hi in groups:
-                within, _ = softmax(hidden[lo:hi] @ self.member[g] + self.member_prior[g], part[lo:hi] % GROUP)
-                within[np.arange(hi - lo), part[lo:hi] % GROUP] -= 1
-                back[lo:hi] += within @ self.member[g].T
-                member[g], member_prior[g] = hidden[lo:hi].T @ within, within.sum(0)
+                seen = hidden[:, lo:hi]
+                within, _ = softmax(self.member[g] @ seen + self.member_prior[g], part[lo:hi] % GROUP)
+                within[part[lo:hi] % GROUP, np.arange(hi - lo)] -= 1
+                back[:, lo:hi] += self.member[g].T @ within
+                member[g], member_prior[g] = within @ seen.T, within.sum(1, keepdims=True)
             back *= 1 - hidden**2
-            at = ((near + places)[:, :, None] * width + cells).ravel()
-            embedding = np.bincount(at, np.tile(back.ravel(), len(PLACES)), len(PLACES) * size * width)
-            parts = [embedding, back.sum(0), (hidden.T @ error).ravel(), error.sum(0), member.ravel(), member_prior.ravel()]
-            step = np.concatenate(parts, dtype=np.float32, casting="same_kind") / np.float32(len(part))
+            embedding = [np.bincount(at, row, size) for at in near for row in back.astype(float)]
+            parts = [*embedding, back.sum(1), (error @ hidden.T).ravel(), error.sum(1), member.ravel(), member_prior.ravel()]
+            step = np.concatenate(parts, dtype=np.float32, casting="same_kind")
+            step /= len(part)
             squares += step**2
             self.weights -= rate * step / (np.sqrt(squares) + 1e-6)
 
 
-def learn_vocabulary(docs: DataFrame, text: str = "text", frequent: int = 192, pieces: int = 576) -> Vocabulary:
+def learn_vocabulary(docs: DataFrame, text: str = "text", frequent: int = 2048, pieces: int = 576) -> Vocabulary:
     """The most frequent words by counts over all texts (ties in alphabetical order), and the
     pieces that cover most letters of all other words, besides the single bytes."""
     limit_batches(docs.sparkSession)
@@ -249,39 +262,69 @@ class PseudoLikelihoodModel:
         return WindowNetwork(self.vocabulary, self.width, self.weights)
 
 
-def train(
+def tokenized(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", keep: list[str] | None = None, name: str = "tokens") -> DataFrame:
+    """Append ``n_words`` and the token ids of each text, packed in a binary column ``name``.
+
+    Training and scoring both read them, so write the result once where both follow.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def make() -> Callable[[pa.Array], list[pa.Array]]:
+        vocabulary = shared.value
+
+        def run(texts: pa.Array) -> list[pa.Array]:
+            ids, starts, count = vocabulary.tokens(texts)
+            ids = ids.astype(vocabulary.id_type)
+            return [pa.array(count), pa.array([ids[lo:hi].tobytes() for lo, hi in zip(starts, starts[1:], strict=False)], pa.binary())]
+
+        return run
+
+    return append_columns(docs, text, docs.columns if keep is None else keep, f"n_words long, `{name}` binary", make)
+
+
+def unpacked(tokens: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """Token ids of several texts end to end, and where each text starts (one more at the end)."""
+    sizes = np.asarray(pc.binary_length(tokens), np.int64) // vocabulary.id_type.itemsize
+    ids = np.frombuffer(b"".join(tokens.to_pylist()), vocabulary.id_type).astype(np.int64)
+    return ids, np.concatenate([[0], np.cumsum(sizes)])
+
+
+def train(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", **settings: float) -> PseudoLikelihoodModel:
+    """Train on the texts of ``docs``; ``settings`` are those of ``train_on_tokens``."""
+    return train_on_tokens(tokenized(docs, vocabulary, text, []), vocabulary, **settings)
+
+
+def train_on_tokens(
     docs: DataFrame,
     vocabulary: Vocabulary,
-    text: str = "text",
-    width: int = 24,
-    rounds: int = 2,
-    stride: int = 1,
-    batch: int = 512,
+    tokens: str = "tokens",
+    width: int = 16,
+    rounds: int = 1,
+    batch: int = 8192,
     rate: float = 0.1,
 ) -> PseudoLikelihoodModel:
-    """Train on every token of all texts in each round, or on every ``stride``-th, other ones each time.
+    """Train on every token of all texts in each round.
 
     Within a round tasks start from the same weights; afterwards these are
     averaged by the number of tokens each task learned from.
     """
-    texts = docs.select(F.col(f"`{text}`").alias("text"))
+    packed = docs.select(F.col(f"`{tokens}`").alias("tokens"))
     model = PseudoLikelihoodModel(vocabulary, width, WindowNetwork(vocabulary, width).weights)
-    for turn in range(rounds):
+    for _ in range(rounds):
         shared = docs.sparkSession.sparkContext.broadcast(model)
 
-        def learn(batches: Iterator[pa.RecordBatch], shared=shared, turn: int = turn) -> Iterator[pa.RecordBatch]:
+        def learn(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             network, learned = shared.value.network(), 0
             squares = np.zeros_like(network.weights)
-            for piece in sliced(batches, 0):
-                ids, starts, _ = shared.value.vocabulary.tokens(piece.column(0))
-                context = windows(ids, starts, shared.value.vocabulary.edge)
-                network.learn(ids[turn::stride], context[:, turn::stride], squares, batch, rate)
-                learned += len(ids[turn::stride])
+            for piece in sliced(batches, 0, _TOKEN_BYTES):
+                ids, starts = unpacked(piece.column(0), shared.value.vocabulary)
+                network.learn(ids, windows(ids, starts, shared.value.vocabulary.edge), squares, batch, rate)
+                learned += len(ids)
             if learned:
                 cells = [pa.array(np.arange(len(network.weights))), pa.array(network.weights.astype(float) * learned), pa.array(np.full(len(squares), learned))]
                 yield pa.RecordBatch.from_arrays(cells, names=["cell", "total", "learned"])
 
-        sums = texts.mapInArrow(learn, "cell long, total double, learned long").groupBy("cell")
+        sums = packed.mapInArrow(learn, "cell long, total double, learned long").groupBy("cell")
         mean = sums.agg((F.sum("total") / F.sum("learned")).alias("mean")).toArrow()
         weights = model.weights.copy()
         weights[np.asarray(mean["cell"])] = np.asarray(mean["mean"])
@@ -294,18 +337,27 @@ def score(docs: DataFrame, model: PseudoLikelihoodModel, text: str = "text", kee
 
     A text without words, or a null one, has sum 0 and no mean.
     """
+    keep = docs.columns if keep is None else keep
+    name = "tokens"
+    while name in keep:
+        name += "_"
+    return score_tokens(tokenized(docs, model.vocabulary, text, keep, name), model, name)
+
+
+def score_tokens(docs: DataFrame, model: PseudoLikelihoodModel, tokens: str = "tokens") -> DataFrame:
+    """Replace the token column of ``tokenized`` by ``log_likelihood`` and ``mean_log_likelihood``."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def make() -> Callable[[pa.Array], list[pa.Array]]:
         network, vocabulary = shared.value.network(), shared.value.vocabulary
 
-        def run(texts: pa.Array) -> list[pa.Array]:
-            ids, starts, count = vocabulary.tokens(texts)
+        def run(packed: pa.Array) -> list[pa.Array]:
+            ids, starts = unpacked(packed, vocabulary)
             each = network.score(ids, windows(ids, starts, vocabulary.edge))
-            total = np.diff(np.concatenate([[0], np.cumsum(each)])[starts])
-            return [pa.array(count), pa.array(total), pa.array(total / np.maximum(count, 1), mask=count == 0)]
+            return [pa.array(np.diff(np.concatenate([[0], np.cumsum(each)])[starts]))]
 
         return run
 
-    fields = "n_words long, log_likelihood double, mean_log_likelihood double"
-    return append_columns(docs, text, docs.columns if keep is None else keep, fields, make)
+    kept = [c for c in docs.columns if c not in (tokens, "mean_log_likelihood")]
+    found = append_columns(docs, tokens, kept, "log_likelihood double", make)
+    return found.withColumn("mean_log_likelihood", F.col("log_likelihood") / F.nullif("n_words", F.lit(0)))

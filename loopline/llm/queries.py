@@ -117,8 +117,9 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Masked pseudo-likelihood of each document under a network trained on all of them."""
     docs = read_documents(spark, data_dir)
-    model = lm_scoring.train(docs, lm_scoring.learn_vocabulary(docs))
-    return lm_scoring.score(docs, model, keep=["doc_id"])
+    vocabulary = lm_scoring.learn_vocabulary(docs)
+    tokens = written(lm_scoring.tokenized(docs, vocabulary, keep=["doc_id"]), "tokens")
+    return lm_scoring.score_tokens(tokens, lm_scoring.train_on_tokens(tokens, vocabulary))
 
 
 def sharded_documents(spark: SparkSession, data_dir: str, shards: int = 24) -> DataFrame:
