@@ -22,7 +22,7 @@ from loopline.operators.weather_effects import speed_by_rain
 from loopline.plans.feature_table import FeatureInputs, feature_table
 from loopline.session import ensure_utc
 from loopline.sinks.text import libsvm_lines
-from loopline.sources.readings import scan_readings, with_reading_ts
+from loopline.sources.readings import reject_invalid_times, scan_readings, with_reading_ts
 from loopline.sources.tables import Tables
 
 MINUTES = 15
@@ -36,7 +36,9 @@ def inputs_for(spark: SparkSession, data_dir: str, layout: str) -> FeatureInputs
 def station_feature_table(spark: SparkSession, data_dir: str, layout: str, sensor_id: int, minutes: int) -> DataFrame:
     """One station's feature table in time order; a bad reading time fails it."""
     ensure_utc(spark)
-    return order_by_time(feature_table(inputs_for(spark, data_dir, layout), layout, minutes, sensor_id))
+    inputs = inputs_for(spark, data_dir, layout)
+    reject_invalid_times(inputs.readings, sensor_id)
+    return order_by_time(feature_table(inputs, layout, minutes, sensor_id))
 
 
 def network_feature_table(spark: SparkSession, data_dir: str, layout: str, minutes: int = MINUTES) -> DataFrame:

@@ -26,6 +26,7 @@ from loopline.sources.readings import (
     layout_of,
     quarantined_readings,
     read_raw_readings,
+    reject_invalid_times,
     require_valid_times,
     scan_readings,
     used_fields,
@@ -159,8 +160,7 @@ def run_feature_job(spark: SparkSession, params: FeatureJobParams, fmt: str = "p
     inputs = read_inputs(
         spark, params.readings_path, params.layout, params.gps_path, params.temperature_path, params.rainfall_path, fmt
     )
-    if not quarantined_readings(filter_sensors(inputs.readings, params.sensor_id)).select("reading_time").isEmpty():
-        raise ValueError(f"sensor {params.sensor_id} has readings with a null or invalid time; nothing written")
+    reject_invalid_times(inputs.readings, params.sensor_id)
     features = order_by_time(feature_table(inputs, params.layout, params.minutes, params.sensor_id, strict_times=True))
     staging = f"{params.target_path.rstrip('/')}/_staging_{uuid.uuid4().hex}"
     # One station's table is bounded by its number of buckets; keeping it for

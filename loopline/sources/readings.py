@@ -109,14 +109,15 @@ def quarantined_readings(raw: DataFrame) -> DataFrame:
     return raw.where(parse_reading_time(F.col("reading_time")).isNull())
 
 
-def used_fields(readings_with_ts: DataFrame, layout: str) -> DataFrame:
-    """The four fields the feature jobs use: sensor, time, volume and speed."""
+def used_fields(readings_with_ts: DataFrame, layout: str, *more: str) -> DataFrame:
+    """The four fields the feature jobs use (sensor, time, volume and speed) and any named in ``more``."""
     spec = layout_of(layout)
     return readings_with_ts.select(
         F.col("sensor_id").cast("int").alias("sensor_id"),
         F.col("ts"),
         spec.volume().alias("registration"),
         F.col("velocity").cast("double").alias("velocity"),
+        *more,
     )
 
 
@@ -138,6 +139,16 @@ def require_valid_times(raw: DataFrame) -> DataFrame:
     return raw.withColumn("ts", checked.cast("timestamp"))
 
 
+def reject_invalid_times(raw: DataFrame, sensor_id: int) -> None:
+    """Fail if a reading of the station has a null or invalid time, whatever becomes of its rows later.
+
+    Reads two columns of the station's rows.
+    """
+    bad = quarantined_readings(filter_sensors(raw, sensor_id)).select("reading_time").head()
+    if bad:
+        raise ValueError(f"sensor {sensor_id} has readings with a null or invalid time; invalid reading time: {bad['reading_time']}")
+
+
 def filter_sensors(df: DataFrame, sensors: int | list[int] | None) -> DataFrame:
     """Keep the rows of the given sensor ids; ``None`` keeps every sensor."""
     if sensors is None:

@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ["pzs_readings", "aba_readings", "sensor_gps", "temperature_obs", "rainfall_obs"]
+TABLES = ["pzs_readings", "pzs_feed", "aba_readings", "sensor_gps", "temperature_obs", "rainfall_obs"]
 
 
 def duckdb_rows(data_dir: str, sql: str):

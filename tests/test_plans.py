@@ -99,3 +99,17 @@ def test_replaced_positions_change_the_next_run(spark, small, tmp_path):
         gps.withColumn("latitude", F.lit(latitude)).write.mode("overwrite").parquet(str(tmp_path / "sensor_gps.parquet"))
         found = fr.feature_table_network_pzs(spark, str(tmp_path)).select("latitude").distinct().collect()
         assert [r.latitude for r in found] == [latitude]
+
+
+def test_a_bad_time_fails_a_station_query_without_positions(spark, test_data_dir, tmp_path):
+    source = f"{test_data_dir}/sf0.001"
+    readings = spark.read.parquet(f"{source}/pzs_readings.parquet").where("sensor_id = 182").limit(3)
+    # Made up for the test: one reading has no valid time.
+    bad = readings.limit(1).withColumn("reading_time", F.lit("2009-02-30 00:00:00"))
+    readings.unionByName(bad).write.parquet(f"{tmp_path}/pzs_readings.parquet")
+    spark.read.parquet(f"{source}/sensor_gps.parquet").limit(0).write.parquet(f"{tmp_path}/sensor_gps.parquet")
+    for name in ("temperature_obs", "rainfall_obs"):
+        spark.read.parquet(f"{source}/{name}.parquet").limit(5).write.parquet(f"{tmp_path}/{name}.parquet")
+    for query in (fr.feature_table_pzs, fr.libsvm_export):
+        with pytest.raises(ValueError, match="2009-02-30"):
+            query(spark, str(tmp_path))

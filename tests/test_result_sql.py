@@ -8,6 +8,7 @@ from loopline.plans import feature_reports as fr
 from loopline.plans import input_reports as ir
 from loopline.plans import operator_reports as op
 from loopline.plans import result_sql as sql
+from loopline.plans import speed_reports as sr
 from tests.compare import assert_same_rows
 
 QUERY_SQL = {
@@ -62,6 +63,9 @@ QUERY_SQL = {
     fr.weather_gap_share_pzs: sql.WEATHER_GAP_SHARE_SQL,
     fr.jam_periods_pzs: sql.JAM_PERIODS_SQL,
     fr.neighbour_speeds_pzs: sql.NEIGHBOUR_SPEEDS_SQL,
+    sr.jams_in_rain: sr.JAMS_IN_RAIN_SQL,
+    sr.jam_spread_delay: sr.JAM_SPREAD_SQL,
+    sr.speed_outliers: sr.SPEED_OUTLIERS_SQL,
 }
 
 # Single-station jobs fail on a null or unreadable time of the station; the
