@@ -32,6 +32,7 @@ from loopline.llm.work import written
 PLACES = (-2, -1, 1, 2)
 LONGEST_PIECE = 5
 GROUP = 64
+LIMIT = 4
 _SCORED_AT_ONCE = 8192
 # Bytes of packed token ids that a task handles at a time; a longer text is handled whole.
 _TOKEN_BYTES = 1_000_000
@@ -112,99 +113,112 @@ def windows(ids: np.ndarray, starts: np.ndarray, edge: int) -> np.ndarray:
     return np.stack([padded[at + place] for place in PLACES])
 
 
-def in_groups(ids: np.ndarray) -> tuple[np.ndarray, list[tuple[int, int, int]]]:
-    """An order that puts tokens of one group side by side, and each group with its start and end there."""
-    groups = (ids // GROUP).astype(np.int16)
-    order = np.argsort(groups, kind="stable")
-    ends = np.cumsum(np.bincount(groups))
-    return order, [(g, lo, hi) for g, (lo, hi) in enumerate(zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True)) if lo < hi]
-
-
-def softmax(logits: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Probabilities in each column, written over ``logits``, and the log-probability of the chosen row."""
-    logits -= logits.max(0)
-    picked = logits[chosen, np.arange(len(chosen))]
-    total = np.exp(logits, out=logits).sum(0)
-    logits /= total
-    return logits, picked - np.log(total)
+def by_token(ids: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An order that puts equal ids side by side, the different ids in it, and where each starts."""
+    order = np.argsort(ids.astype(np.min_scalar_type(most)), kind="stable")
+    ids = ids[order]
+    firsts = np.flatnonzero(np.diff(ids, prepend=-1))
+    return order, ids[firsts], firsts
 
 
 class WindowNetwork:
     """Weights of the network as one flat array, with views of its parts.
 
-    Tokens are columns everywhere, so that sums over a layer run along whole rows.
+    The output layers' last column belongs to a constant input. Their other
+    weights stay within LIMIT, so that no exponential overflows.
     """
 
     def __init__(self, vocabulary: Vocabulary, width: int, weights: np.ndarray | None = None) -> None:
         size = vocabulary.edge
         groups = -(-size // GROUP)
-        shapes = [(len(PLACES), width, size + 1), (width, 1), (groups, width), (groups, 1), (groups, GROUP, width), (groups, GROUP, 1)]
+        shapes = [(len(PLACES), size + 1, width), (width,), (groups, width + 1), (groups, GROUP, width + 1)]
         total = sum(int(np.prod(s)) for s in shapes)
         fresh = weights is None
         if fresh:
             weights = np.random.default_rng(0).normal(0, 0.1, total)
         self.weights = weights.astype(np.float32)
         parts = np.split(self.weights, np.cumsum([int(np.prod(s)) for s in shapes])[:-1])
-        self.embedding, self.bias, self.group, self.group_prior, self.member, self.member_prior = (
-            p.reshape(s) for p, s in zip(parts, shapes, strict=True)
-        )
+        self.embedding, self.bias, self.group, self.member = (p.reshape(s) for p, s in zip(parts, shapes, strict=True))
         if fresh:
             # Without any context, tokens are as likely as in the corpus; places beyond the last token never occur.
             uses = np.full(groups * GROUP, 1e-9)
             uses[:size] = vocabulary.uses + 0.5
-            uses = uses.reshape(groups, GROUP, 1)
-            self.group_prior[:] = np.log(uses.sum(1) / uses.sum())
-            self.member_prior[:] = np.log(uses / uses.sum(1, keepdims=True))
+            uses = uses.reshape(groups, GROUP)
+            self.group[:, -1] = np.log(uses.sum(1) / uses.sum())
+            self.member[:, :, -1] = np.log(uses / uses.sum(1, keepdims=True))
 
     def hidden(self, context: np.ndarray) -> np.ndarray:
-        total = self.embedding[0].take(context[0], axis=1)
+        """The hidden layer for each token, one in each row, and the constant input."""
+        total = self.embedding[0].take(context[0], axis=0)
         for place in range(1, len(PLACES)):
-            total += self.embedding[place].take(context[place], axis=1)
+            total += self.embedding[place].take(context[place], axis=0)
         total += self.bias
-        return np.tanh(total, out=total)
+        out = np.ones((len(total), total.shape[1] + 1), np.float32)
+        np.tanh(total, out=out[:, :-1])
+        return out
+
+    def groups_of(self, ids: np.ndarray) -> list[tuple[int, int, int]]:
+        """Each group of the sorted ids with its start and end."""
+        ends = np.searchsorted(ids, GROUP * np.arange(len(self.group) + 1)).tolist()
+        return [(g, lo, hi) for g, (lo, hi) in enumerate(zip(ends, ends[1:], strict=False)) if lo < hi]
 
     def score(self, ids: np.ndarray, context: np.ndarray) -> np.ndarray:
         """Log-probability of every token given its window."""
         out = np.empty(len(ids))
+        members = self.member.reshape(-1, self.member.shape[2])
         for start in range(0, len(ids), _SCORED_AT_ONCE):
-            part = ids[start : start + _SCORED_AT_ONCE]
-            order, groups = in_groups(part)
-            part = part[order]
-            hidden = self.hidden(context[:, start + order])
-            _, each = softmax(self.group @ hidden + self.group_prior, part // GROUP)
-            for g, lo, hi in groups:
-                each[lo:hi] += softmax(self.member[g] @ hidden[:, lo:hi] + self.member_prior[g], part[lo:hi] % GROUP)[1]
-            out[start + order] = each
+            order, _, _ = by_token(ids[start : start + _SCORED_AT_ONCE], len(members))
+            order += start
+            part = ids[order]
+            hidden = self.hidden(context[:, order])
+            odds = self.group @ hidden.T
+            total = np.exp(odds, out=odds).sum(0)
+            for g, lo, hi in self.groups_of(part):
+                odds = self.member[g] @ hidden[lo:hi].T
+                total[lo:hi] *= np.exp(odds, out=odds).sum(0)
+            own = np.einsum("ij,ij->i", hidden, members[part] + self.group[part // GROUP])
+            out[order] = own - np.log(total)
         return out
 
     def learn(self, ids: np.ndarray, context: np.ndarray, squares: np.ndarray, batch: int, rate: float) -> None:
         """One pass of adaptive gradient steps; ``squares`` sums the squared gradients so far."""
-        size = self.embedding.shape[2]
+        width = self.bias.size
+        step = np.zeros_like(self.weights)
+        sizes = [self.embedding.size, width, self.group.size]
+        embedding, bias, group, member = np.split(step, np.cumsum(sizes))
+        embedding, group, member = (
+            g.reshape(w.shape) for g, w in ((embedding, self.embedding), (group, self.group), (member, self.member))
+        )
+        members, wanted = self.member.reshape(-1, width + 1), member.reshape(-1, width + 1)
         for start in range(0, len(ids), batch):
-            part = ids[start : start + batch]
-            order, groups = in_groups(part)
-            part, near = part[order], context[:, start + order]
+            step[:] = 0
+            order, tokens, firsts = by_token(ids[start : start + batch], len(members))
+            order += start
+            part, near = ids[order], context[:, order]
             hidden = self.hidden(near)
-            error, _ = softmax(self.group @ hidden + self.group_prior, part // GROUP)
-            error[part // GROUP, np.arange(len(part))] -= 1
-            back = self.group.T @ error
-            member, member_prior = np.zeros_like(self.member), np.zeros_like(self.member_prior)
-            for g, lo, hi in groups:
-                seen = hidden[:, lo:hi]
-                within, _ = softmax(self.member[g] @ seen + self.member_prior[g], part[lo:hi] % GROUP)
-                within[part[lo:hi] % GROUP, np.arange(hi - lo)] -= 1
-                back[:, lo:hi] += self.member[g].T @ within
-                member[g], member_prior[g] = within @ seen.T, within.sum(1, keepdims=True)
-            back *= 1 - hidden**2
-            embedding = [np.bincount(at, row, size) for at in near for row in back.astype(float)]
-            parts = [*embedding, back.sum(1), (error @ hidden.T).ravel(), error.sum(1), member.ravel(), member_prior.ravel()]
-            step = np.concatenate(parts, dtype=np.float32, casting="same_kind")
+            # What is expected of each output, by its probability, less what occurred.
+            back = -(members[part] + self.group[part // GROUP])
+            wanted[tokens] = -np.add.reduceat(hidden, firsts, axis=0)
+            group[:] = member.sum(1)
+            layers = [(self.group, group, 0, len(part)), *((self.member[g], member[g], lo, hi) for g, lo, hi in self.groups_of(part))]
+            for weights, gradient, lo, hi in layers:
+                odds = weights @ hidden[lo:hi].T
+                share = 1 / np.exp(odds, out=odds).sum(0)[:, None]
+                gradient += odds @ (hidden[lo:hi] * share)
+                back[lo:hi] += (odds.T @ weights) * share
+            back = back[:, :-1] * (1 - hidden[:, :-1] ** 2)
+            bias[:] = back.sum(0)
+            for place, at in enumerate(near):
+                order, tokens, firsts = by_token(at, len(members))
+                embedding[place][tokens] = np.add.reduceat(back.take(order, axis=0), firsts, axis=0)
             step /= len(part)
             squares += step**2
             self.weights -= rate * step / (np.sqrt(squares) + 1e-6)
+            for weights in (self.group, members):
+                np.clip(weights[:, :-1], -LIMIT, LIMIT, out=weights[:, :-1])
 
 
-def learn_vocabulary(docs: DataFrame, text: str = "text", frequent: int = 2048, pieces: int = 576) -> Vocabulary:
+def learn_vocabulary(docs: DataFrame, text: str = "text", frequent: int = 2048, pieces: int = 2048) -> Vocabulary:
     """The most frequent words by counts over all texts (ties in alphabetical order), and the
     pieces that cover most letters of all other words, besides the single bytes."""
     limit_batches(docs.sparkSession)
@@ -300,7 +314,7 @@ def train_on_tokens(
     tokens: str = "tokens",
     width: int = 16,
     rounds: int = 1,
-    batch: int = 8192,
+    batch: int = 16384,
     rate: float = 0.1,
 ) -> PseudoLikelihoodModel:
     """Train on every token of all texts in each round.
