@@ -116,13 +116,18 @@ def forecast_speed(rows: DataFrame, train_share: float = 0.8) -> DataFrame:
     Buckets with a speed now and in the next bucket are split by time, so that
     no training row is later than a tested one. ``mean_error`` and
     ``unchanged_error`` are the mean absolute errors of the model and of the
-    forecast that the speed stays as it is.
+    forecast that the speed stays as it is. Without earlier buckets to learn
+    from there are no forecasts.
     """
     rows = forecast_features(rows.where("speed IS NOT NULL AND target_speed IS NOT NULL"))
     split = F.percentile_approx(F.unix_seconds("ts"), train_share, 10_000)
     edge = rows.agg(split).first()[0] or 0
     # The last target seen in training lies before the first tested bucket.
-    model = LinearRegression(labelCol="target_speed", predictionCol="forecast", regParam=0.1).fit(rows.where(F.unix_seconds("ts") < edge))
+    earlier = rows.where(F.unix_seconds("ts") < edge)
+    if earlier.isEmpty():
+        unknown = [F.lit(None).cast("double").alias(c) for c in ("forecast", "mean_error", "unchanged_error")]
+        return rows.select("sensor_id", "ts", "speed", "target_speed", *unknown).limit(0)
+    model = LinearRegression(labelCol="target_speed", predictionCol="forecast", regParam=0.1).fit(earlier)
     tested = model.transform(rows.where(F.unix_seconds("ts") > edge))
     errors = tested.agg(
         F.avg(F.abs(F.col("forecast") - F.col("target_speed"))).alias("mean_error"),

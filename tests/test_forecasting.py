@@ -45,3 +45,7 @@ def test_features_ignore_the_target_and_the_model_beats_no_change(spark):
     assert forecast_features(table).select("features").collect() == changed
     first = forecast_speed(table).first()
     assert first.mean_error < first.unchanged_error
+    # Nothing to learn from: no rows, or none before the first.
+    for few in (table.limit(0), table.limit(1)):
+        none = forecast_speed(few)
+        assert none.columns == forecast_speed(table).columns and none.count() == 0
