@@ -17,6 +17,7 @@ SPACE = r"[\x20\x09-\x0D]+"
 SPACE_CHARACTERS = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 5
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
 
 
 @dataclass(frozen=True)
@@ -40,10 +41,10 @@ def measure(docs: DataFrame, text: str = "text", keep: list[str] | None = None)
 
     ``n_repeat_words`` counts words inside any five-word passage that occurs
     twice or more in the text, its first occurrence included. Null texts have
-    no words.
+    no words. A kept column named like a count gives way to it.
     """
-    kept = [F.col(f"`{c}`") for c in (docs.columns if keep is None else keep)]
-    names = [c for c in (docs.columns if keep is None else keep)]
+    names = [c for c in (docs.columns if keep is None else keep) if c not in COUNTS]
+    kept = [F.col(f"`{c}`") for c in names]
     whole = F.coalesce(F.col(f"`{text}`"), F.lit(""))
     step = docs.select(
         *kept,
@@ -67,7 +68,7 @@ def measure(docs: DataFrame, text: str = "text", keep: list[str] | None = None)
         (F.size("__lines") - F.size(F.array_distinct("__lines"))).cast("long").alias("n_dup_lines"),
         F.when(F.size(words) > REPEAT_WINDOW, passage).alias("__passages"),
     )
-    counts = [F.col(c) for c in ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines")]
+    counts = [F.col(c) for c in COUNTS[:-1]]
     # Few texts repeat a passage; only theirs are sorted to find where.
     placed = F.transform("__passages", lambda h, i: F.struct(h.alias("h"), i.alias("i")))
     repeats = F.size(F.array_distinct("__passages")) < F.size("__passages")
@@ -98,11 +99,12 @@ def measures() -> dict[str, Column]:
     }
 
 
-def limits(measured: DataFrame, lang: str, source: str, least: int = 100, widths: float = 6.0) -> DataFrame:
+def limits(measured: DataFrame, lang: str, source: str, settled: int = 100, widths: float = 6.0) -> DataFrame:
     """Lowest and highest accepted value of each rule's measure per language and source.
 
-    A source with fewer than ``least`` documents in a language takes the
-    sketches of all sources of that language, merged.
+    The quartiles of a source are blended with those of its whole language, from
+    merged sketches. With ``settled`` documents a source counts half, with more of
+    them ever closer to whole, so that no single document moves limits by much.
     """
     each = measured.filter("n_words > 0").select(F.col(f"`{lang}`").alias("lang"), F.col(f"`{source}`").alias("source"), *[c.alias(n) for n, c in measures().items()])
     names = [r.measure for r in RULES]
@@ -111,10 +113,15 @@ def limits(measured: DataFrame, lang: str, source: str, least: int = 100, widths
     )
     whole = own.groupBy("lang").agg(*[F.kll_merge_agg_double(n).alias(f"all_{n}") for n in names])
     both = own.join(whole.withColumnRenamed("lang", "of"), F.col("lang").eqNullSafe(F.col("of")))
+    share = F.col("n") / (F.col("n") + settled)
+
+    def quantile(name: str, rank: float) -> Column:
+        own, whole = (F.kll_sketch_get_quantile_double(sketch, F.lit(rank)) for sketch in (name, f"all_{name}"))
+        return share * own + (1 - share) * whole
+
     out = []
     for rule in RULES:
-        sketch = F.when(F.col("n") >= least, F.col(rule.measure)).otherwise(F.col(f"all_{rule.measure}"))
-        quarter, three = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+        quarter, three = quantile(rule.measure, 0.25), quantile(rule.measure, 0.75)
         reach = F.greatest(widths * (three - quarter), F.lit(rule.slack))
         out.append((three + reach).alias(f"most_{rule.measure}"))
         if rule.low:
