@@ -2,14 +2,13 @@
 
 A file holds documents in key order:
 
-* token frames, each of whole documents (a long document fills one alone), their
-  ids as little-endian unsigned 32-bit integers;
-* an index frame: an Arrow stream of key, token count and frame of each document;
+* one frame for each document, its ids as little-endian unsigned 32-bit integers;
+* an index frame: an Arrow stream of the documents' keys;
 * the seek table of the public seekable zstandard format, with the compressed
   size, the plain size and a checksum of every frame.
 
 Every frame also carries zstandard's own checksum. A reader takes the seek
-table and the index, then decompresses the frames of the documents it wants.
+table and the index, then decompresses the documents it wants and no others.
 Plain zstandard tools can decompress the files too.
 """
 
@@ -35,7 +34,8 @@ from tokenizers import Tokenizer
 from loopline.llm.batches import limit_batches, sliced
 from loopline.llm.bpe import TextEncoder, WordPieces, binary_ids, byte_alphabet
 
-FRAME_TOKENS = 1 << 18
+# Compressed bytes fetched, and tokens handed on, at a time.
+READ_BYTES = 4_000_000
 _SEEK_TABLE, _SEEKABLE, _CHECKSUMS = 0x184D2A5E, 0x8F92EAB1, 0x80
 _MANIFEST = "part int, file string, documents long, tokens long"
 
@@ -70,48 +70,34 @@ class FrameWriter:
     def __init__(self, stream: pa.NativeFile) -> None:
         self.stream, self.table = stream, []
         self.compressor = zstandard.ZstdCompressor(level=1, write_checksum=True)
-        self.waiting: list[np.ndarray] = []
-        self.waiting_tokens = 0
-        self.index: list[pa.RecordBatch] = []
+        self.keys: list[pa.Array] = []
+        self.tokens = 0
 
-    def frame(self, data: bytes) -> None:
+    def frame(self, data: bytes | memoryview) -> None:
         packed = self.compressor.compress(data)
         self.stream.write(packed)
         self.table.append(struct.pack("<III", len(packed), len(data), xxhash.xxh64_intdigest(data) & 0xFFFFFFFF))
 
-    def flush(self) -> None:
-        if self.waiting:
-            self.frame(np.concatenate(self.waiting).astype("<u4").tobytes())
-            self.waiting, self.waiting_tokens = [], 0
-
     def add(self, keys: pa.Array, tokens: np.ndarray, starts: np.ndarray) -> None:
         """Add documents; ``starts`` has one more entry than there are keys."""
-        frames = np.empty(len(keys), np.int64)
-        begin = 0
-        for i in range(len(keys)):
-            if self.waiting_tokens + starts[i + 1] - starts[begin] > FRAME_TOKENS:
-                self.waiting.append(tokens[starts[begin] : starts[i]])
-                if self.waiting_tokens + starts[i] - starts[begin]:
-                    self.flush()
-                begin, self.waiting, self.waiting_tokens = i, [], 0
-            frames[i] = len(self.table)
-        self.waiting.append(tokens[starts[begin] :].copy())
-        self.waiting_tokens += int(starts[-1] - starts[begin])
-        self.index.append(
-            pa.RecordBatch.from_arrays([keys, pa.array(np.diff(starts)), pa.array(frames)], names=["key", "tokens", "frame"])
-        )
+        data = memoryview(tokens.astype("<u4").tobytes())
+        edges = (4 * starts).tolist()
+        for lo, hi in zip(edges, edges[1:], strict=False):
+            self.frame(data[lo:hi])
+        self.keys.append(keys)
+        self.tokens += int(starts[-1] - starts[0])
 
     def close(self) -> tuple[int, int]:
         """Write index and seek table; documents and tokens of the file."""
-        self.flush()
+        documents = len(self.table)
         sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, self.index[0].schema) as out:
-            for batch in self.index:
-                out.write_batch(batch)
+        with pa.ipc.new_stream(sink, pa.schema([("key", self.keys[0].type)])) as out:
+            for keys in self.keys:
+                out.write_batch(pa.RecordBatch.from_arrays([keys], names=["key"]))
         self.frame(sink.getvalue().to_pybytes())
         body = b"".join(self.table) + struct.pack("<IBI", len(self.table), _CHECKSUMS, _SEEKABLE)
         self.stream.write(struct.pack("<II", _SEEK_TABLE, len(body)) + body)
-        return sum(b.num_rows for b in self.index), sum(pc.sum(b.column(1)).as_py() for b in self.index)
+        return documents, self.tokens
 
 
 class FrameReader:
@@ -119,6 +105,7 @@ class FrameReader:
 
     def __init__(self, file: pa.NativeFile) -> None:
         self.file = file
+        self.decompressor = zstandard.ZstdDecompressor()
         size = file.size()
         count, _, magic = struct.unpack("<IBI", self.read(size - 9, 9))
         if magic != _SEEKABLE:
@@ -126,38 +113,40 @@ class FrameReader:
         table = np.frombuffer(self.read(size - 9 - 12 * count, 12 * count), "<u4").reshape(count, 3)
         self.packed, self.plain, self.checksums = table.astype(np.int64).T
         self.at = np.cumsum(self.packed) - self.packed
-        self.index = pa.ipc.open_stream(self.frame(count - 1)).read_all()
+        index = self.frame(count - 1, self.read(self.at[-1], self.packed[-1]))
+        self.keys = pa.ipc.open_stream(index).read_all()["key"].combine_chunks()
 
     def read(self, at: int, size: int) -> bytes:
         self.file.seek(int(at))
         return self.file.read(int(size))
 
-    def frame(self, i: int) -> bytes:
-        data = zstandard.ZstdDecompressor().decompress(self.read(self.at[i], self.packed[i]), max_output_size=int(self.plain[i]))
+    def frame(self, i: int, packed: bytes | memoryview) -> bytes:
+        """Content of frame ``i`` from its compressed bytes."""
+        data = self.decompressor.decompress(packed, max_output_size=int(self.plain[i]))
         if xxhash.xxh64_intdigest(data) & 0xFFFFFFFF != self.checksums[i]:
             raise ValueError(f"frame {i} does not match its checksum")
         return data
 
     def documents(self, wanted: Iterable[object] | None = None) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]]:
-        """Keys, tokens, their starts, and tokens before each document in the file, frame by frame.
+        """Keys, tokens, their starts, and tokens before each document in the file, several documents at a time.
 
-        With ``wanted`` keys, only frames that hold one of them are decompressed.
+        With ``wanted`` keys, only their frames are read and decompressed.
         """
-        frames = np.asarray(self.index["frame"])
-        sizes = np.asarray(self.index["tokens"])
+        sizes = self.plain[:-1] // 4
         before = np.cumsum(sizes) - sizes
-        keys = self.index["key"].combine_chunks()
-        hit = np.ones(len(keys), bool) if wanted is None else np.asarray(pc.is_in(keys, pa.array(list(wanted), keys.type)))
-        edges = np.concatenate([[0], np.flatnonzero(np.diff(frames)) + 1, [len(frames)]])
-        for lo, hi in zip(edges, edges[1:], strict=False):
-            rows = lo + np.flatnonzero(hit[lo:hi])
-            if len(rows):
-                tokens = np.frombuffer(self.frame(frames[lo]), "<u4")
-                starts = np.concatenate([before[lo:hi], [before[lo] + sizes[lo:hi].sum()]]) - before[lo]
-                if len(rows) < hi - lo:
-                    tokens = np.concatenate([tokens[starts[i - lo] : starts[i - lo + 1]] for i in rows])
-                    starts = np.concatenate([[0], np.cumsum(sizes[rows])])
-                yield keys.take(pa.array(rows)), tokens, starts, before[rows]
+        hit = np.ones(len(sizes), bool) if wanted is None else np.asarray(pc.is_in(self.keys, pa.array(list(wanted), self.keys.type)))
+        rows = np.flatnonzero(hit)
+        # Neighbouring frames are fetched together, up to READ_BYTES of tokens.
+        part = np.cumsum(self.plain[rows]) // READ_BYTES
+        for run in np.split(rows, np.flatnonzero((np.diff(rows) > 1) | (np.diff(part) > 0)) + 1):
+            if not len(run):
+                continue
+            first, last = run[0], run[-1]
+            packed = memoryview(self.read(self.at[first], self.at[last] + self.packed[last] - self.at[first]))
+            edges = (self.at[first : last + 2] - self.at[first]).tolist()
+            data = b"".join(self.frame(i, packed[lo:hi]) for i, lo, hi in zip(run.tolist(), edges, edges[1:], strict=False))
+            starts = np.concatenate([[0], np.cumsum(sizes[run])])
+            yield self.keys.take(pa.array(run)), np.frombuffer(data, "<u4"), starts, before[run]
 
 
 def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, key: str = "doc_id", text: str = "text", end_id: int = 1) -> None:
@@ -199,7 +188,7 @@ def read_token_files(spark: SparkSession, folder: str, key: StructField, wanted:
     """Documents of a folder of token files: key, ``start`` (ids before it) and ``ids`` (binary).
 
     ``key`` names and types the key column. With ``wanted`` keys only their
-    frames are decompressed.
+    documents are decompressed.
     """
     manifest = spark.read.schema(_MANIFEST).parquet(f"{folder}/manifest")
     # One row for each file: a running total over them is small whatever the data.

@@ -4,6 +4,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql.types import LongType, StructField
 from tokenizers import Tokenizer
@@ -55,10 +56,8 @@ def test_empty_table_gives_no_files(spark, path, tmp_path):
     assert token_files.read_token_files(spark, str(tmp_path / "files"), StructField("doc_id", LongType())).count() == 0
 
 
-def test_only_wanted_frames_are_read_and_damage_is_noticed(monkeypatch):
-    import pyarrow as pa
-
-    monkeypatch.setattr(token_files, "FRAME_TOKENS", 10)
+def test_only_wanted_documents_are_decompressed_and_damage_is_noticed(monkeypatch):
+    monkeypatch.setattr(token_files, "READ_BYTES", 40)
     sink = pa.BufferOutputStream()
     writer = token_files.FrameWriter(sink)
     sizes = [4, 4, 25, 0, 6, 9]
@@ -71,9 +70,10 @@ def test_only_wanted_frames_are_read_and_damage_is_noticed(monkeypatch):
     reader = token_files.FrameReader(pa.BufferReader(data))
     found = [(k, t[a:b].tolist()) for keys, t, s, _ in reader.documents() for k, a, b in zip(keys.to_pylist(), s, s[1:])]
     assert found == [(i, tokens[starts[i] : starts[i + 1]].tolist()) for i in range(6)]
-    read = []
-    monkeypatch.setattr(reader, "frame", lambda i, frame=reader.frame: read.append(i) or frame(i))
-    assert [keys.to_pylist() for keys, *_ in reader.documents([2])] == [[2]] and len(read) == 1
+    plain = []
+    monkeypatch.setattr(reader, "frame", lambda i, packed, frame=reader.frame: plain.append(frame(i, packed)) or plain[-1])
+    assert [keys.to_pylist() for keys, *_ in reader.documents([2, 5])] == [[2], [5]]
+    assert [len(x) // 4 for x in plain] == [25, 9]
     # A byte of the first frame's data, deliberately damaged for the test.
     broken = bytearray(data)
     broken[12] ^= 255
