@@ -23,8 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loopline.llm.batches import append_columns
-from loopline.llm.components import connected_components
-from loopline.llm.work import written
+from loopline.llm.components import connected_components, with_least
+from loopline.llm.work import written, written_alone
 
 HASH_SEED = 42
 # Larger groups are split into chunks, each pair of which is joined in a task of its own.
@@ -201,13 +201,16 @@ def near_duplicates(
     Texts without words, null ones included, have fingerprint 0 and link like
     any other. Rows with equal keys are kept as they are.
     """
-    prints = with_fingerprints(docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text")), shingle_words, keep=["key"])
-    prints = written(prints, "fingerprints")
-    first = written(prints.groupBy("simhash").agg(F.min("key").alias("first")), "distinct-fingerprints")
-    parts = connected_components(near_links(first.select("simhash"), max_distance))
-    # Only fingerprints with neighbours are in parts; the others lead their own component.
-    members = first.join(parts.withColumnRenamed("node", "simhash"), "simhash", "left")
-    members = members.withColumn("component", F.coalesce("component", "simhash"))
-    least = members.groupBy("component").agg(F.min("first").alias("component_id"))
-    each = members.join(least, "component").select("simhash", "component_id")
-    return prints.join(each, "simhash").select(F.col("key").alias(key), "simhash", "component_id")
+
+    def grouped() -> DataFrame:
+        given = docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text"))
+        prints = written(with_fingerprints(given, shingle_words, keep=["key"]), "fingerprints")
+        first = written(prints.groupBy("simhash").agg(F.min("key").alias("first")), "distinct-fingerprints")
+        parts = connected_components(near_links(first.select("simhash"), max_distance))
+        # Only fingerprints with neighbours are in parts; the others lead their own component.
+        members = first.join(parts.withColumnRenamed("node", "simhash"), "simhash", "left")
+        members = members.select("simhash", F.coalesce("component", "simhash").alias("a"), F.col("first").alias("b"))
+        each = with_least(members).select("simhash", F.col("m").alias("component_id"))
+        return prints.join(each, "simhash").select(F.col("key").alias(key), "simhash", "component_id")
+
+    return written_alone(docs.sparkSession, grouped, "near-duplicates")

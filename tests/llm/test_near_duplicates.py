@@ -1,11 +1,15 @@
 """Fingerprints, trie join and components against brute force."""
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
-from loopline.llm import simhash
-from loopline.llm.components import connected_components
+from loopline.llm import components, simhash
+from loopline.llm.components import connected_components, with_least
+from loopline.session import checkpoint_dir
 from tests.llm.rows import ODD, documents, prose, with_clashes
 
 
@@ -53,11 +57,27 @@ def test_trie_join_of_a_dense_group():
         assert (root[own] - own[0] == plain_components(prints[own], 4)).all()
 
 
-def test_long_chain_and_star(spark):
+@pytest.mark.parametrize("hubs", [100_000, 10, 0.5])
+def test_long_chain_and_star(spark, monkeypatch, hubs):
+    monkeypatch.setattr(components, "MOST_HUBS", hubs)
     edges = [(i, i + 1) for i in range(20)] + [(100, 100 + i) for i in range(30)] + [(7, 7)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a LONG, b LONG")).collect()}
     assert found == {i: 0 for i in range(21)} | {100 + i: 100 for i in range(30)}
 
 
+def test_rows_of_a_hub_do_not_meet_in_one_task(spark):
+    edges = spark.range(100_000, numPartitions=8).selectExpr("0 AS a", "id + 1 AS b", "'kept' AS c")
+    tasks = with_least(edges).groupBy("m", "c", F.spark_partition_id().alias("task")).count().collect()
+    assert {(r.m, r.c) for r in tasks} == {(1, "kept")} and max(r["count"] for r in tasks) < 20_000
+
+
+def test_working_tables_are_removed(spark):
+    folder = Path(checkpoint_dir(spark).removeprefix("file:"))
+    before = set(folder.iterdir()) if folder.exists() else set()
+    found = simhash.near_duplicates(documents(spark, ["same text here"] * 3), 4, 4)
+    assert [p.name.rsplit("-", 1)[0] for p in set(folder.iterdir()) - before] == ["near-duplicates"]
+    assert {r.component_id for r in found.collect()} == {0}
+
+
 def test_no_documents(spark):
     assert simhash.near_duplicates(documents(spark, []), 4, 4).count() == 0
