@@ -18,6 +18,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loopline.llm.spans import blocks, bound, pieces, running
+
 KINDS = ("email", "ip", "card", "phone")
 _SPANS = "array<struct<start:int,end:int,value:string>>"
 
@@ -55,17 +57,14 @@ def spans_of(text: Column, pattern: str, sign: str) -> Column:
     The pieces between matches and the matches themselves alternate, so their
     lengths add up to the positions.
     """
-    parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("hit"))
-    empty = F.array().cast(_SPANS)
 
-    def add(done: Column, part: Column) -> Column:
-        start = done["at"] + F.length(part["gap"])
-        end = start + F.length(part["hit"])
-        span = F.struct(start.alias("start"), end.alias("end"), part["hit"].alias("value"))
-        return F.struct(end.alias("at"), F.when(part["hit"].isNull(), done["spans"]).otherwise(F.concat(done["spans"], F.array(span))).alias("spans"))
+    def placed(hits: Column) -> Column:
+        steps = F.zip_with(F.slice(F.split(text, pattern, -1), F.lit(1), F.size(hits)), hits, lambda gap, hit: F.length(gap) + F.length(hit))
+        ends = running(steps, lambda a, b: a + b)
+        return F.zip_with(hits, ends, lambda hit, end: F.struct((end - F.length(hit)).alias("start"), end.alias("end"), hit.alias("value")))
 
-    found = F.aggregate(parts, F.struct(F.lit(0).alias("at"), empty.alias("spans")), add, lambda done: done["spans"])
-    return F.when(text.rlike(sign), found).otherwise(empty)
+    found = bound(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), placed)
+    return F.when(text.rlike(sign), found).otherwise(F.array().cast(_SPANS))
 
 
 def luhn(digits: Column) -> Column:
@@ -106,11 +105,11 @@ def labelled(kind: int, spans: Column) -> Column:
 
 
 def described(text: Column, spans: Column) -> Column:
-    """Proposals with the features that the trees look at."""
+    """Proposals of one kind, in order, with the features that the trees look at."""
 
-    def features(s: Column) -> Column:
+    def features(s: Column, context: Column) -> Column:
         kind = s["kind"]
-        before = F.lower(F.substring(text, F.greatest(s["start"] - 23, F.lit(1)), F.least(s["start"], F.lit(24))))
+        before = F.lower(context)
         digits = digits_of(s)
         related = reduce(lambda rest, k: F.when(kind == k, before.rlike(_CONTEXT[KINDS[k]])).otherwise(rest), range(len(KINDS)), F.lit(False))
         values = {
@@ -125,13 +124,16 @@ def described(text: Column, spans: Column) -> Column:
         }
         return F.struct(*[s[c].alias(c) for c in ("start", "end")], *[values[f].cast("double").alias(f) for f in FEATURES])
 
-    return F.transform(spans, features)
+    def with_context(spans: Column) -> Column:
+        before = F.transform(spans, lambda s: F.struct(F.greatest(s["start"] - 24, F.lit(0)).alias("start"), s["start"].alias("end")))
+        return F.zip_with(spans, pieces(text, before), features)
+
+    return bound(spans, with_context)
 
 
 def proposals(text: Column) -> Column:
     """Overlapping proposals of all kinds with their features."""
-    every = [labelled(k, spans_of(text, PROPOSALS[kind], _PROPOSAL_SIGNS[kind])) for k, kind in enumerate(KINDS)]
-    return described(text, F.concat(*every))
+    return F.concat(*[described(text, labelled(k, spans_of(text, PROPOSALS[kind], _PROPOSAL_SIGNS[kind]))) for k, kind in enumerate(KINDS)])
 
 
 @dataclass
@@ -252,10 +254,20 @@ def find(docs: DataFrame, model: ProposalModel, text: str = "text", keep: list[s
 
     searched = docs.select(
         *columns,
-        F.transform(F.concat(*known), lambda s: short(s, True)).alias("__known"),
+        F.sort_array(F.transform(F.concat(*known), lambda s: short(s, True))).alias("__known"),
         F.filter(proposals(whole), model.accepts).alias("__likely"),
     )
-    added = F.filter("__likely", lambda s: ~F.exists("__known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))
+
+    def reach(block: Column) -> Column:
+        return F.struct(F.element_at(block, 1)["start"].alias("start"), F.array_max(F.transform(block, lambda k: k["end"])).alias("end"), block.alias("spans"))
+
+    def overlap(one: Column, other: Column) -> Column:
+        return (one["start"] < other["end"]) & (other["start"] < one["end"])
+
+    def apart(near: Column) -> Column:
+        return F.filter("__likely", lambda s: ~F.exists(near, lambda b: overlap(b, s) & F.exists(b["spans"], lambda k: overlap(k, s))))
+
+    added = F.when(F.size("__likely") > 0, bound(F.transform(blocks(F.col("__known")), reach), apart)).otherwise(F.col("__likely"))
     return searched.select(*columns, F.sort_array(F.concat("__known", F.transform(added, lambda s: short(s, False)))).alias("personal"))
 
 
@@ -264,17 +276,16 @@ def redact(found: DataFrame, text: str = "text") -> DataFrame:
 
     Overlapping spans are replaced as one, named after the first.
     """
-
-    def add(done: Column, s: Column) -> Column:
-        gap = F.substring(F.col(f"`{text}`"), done["at"] + 1, s["start"] - done["at"])
-        name = F.element_at(F.array(*[F.lit(f"<{k.upper()}>") for k in KINDS]), s["kind"] + 1)
-        out = F.when(s["start"] < done["at"], done["out"]).otherwise(F.concat(done["out"], F.array(gap, name)))
-        return F.struct(F.greatest(done["at"], s["end"]).alias("at"), out.alias("out"))
-
-    def close(done: Column) -> Column:
-        rest = F.substring(F.col(f"`{text}`"), done["at"] + 1, F.length(F.col(f"`{text}`")))
-        return F.concat(F.array_join(done["out"], ""), rest)
-
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
-    cleaned = F.aggregate("personal", empty, add, close)
-    return found.withColumn(text, F.when(F.size("personal") > 0, cleaned).otherwise(F.col(f"`{text}`"))).drop("personal")
+    whole, spans = F.col(f"`{text}`"), F.col("personal")
+    names = F.array(*[F.lit(f"<{k.upper()}>") for k in KINDS])
+
+    def replaced(reached: Column) -> Column:
+        """``reached`` has the farthest end up to each span, after a leading 0."""
+        gaps = F.transform(spans, lambda s, i: F.struct(reached[i].alias("start"), F.greatest(s["start"], reached[i]).alias("end")))
+        named = F.zip_with(spans, reached, lambda s, at: F.when(s["start"] >= at, names[s["kind"]]).otherwise(""))
+        last = F.element_at(reached, -1)
+        kept = F.zip_with(pieces(whole, gaps), F.slice(named, F.lit(1), F.size(spans)), lambda gap, name: F.concat(gap, name))
+        return F.concat(F.array_join(kept, ""), F.substring(whole, last + 1, F.length(whole)))
+
+    reached = F.concat(F.array(F.lit(0)), running(F.transform(spans, lambda s: s["end"]), F.greatest))
+    return found.withColumn(text, F.when(F.size(spans) > 0, bound(reached, replaced)).otherwise(whole)).drop("personal")

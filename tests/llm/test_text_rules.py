@@ -110,6 +110,15 @@ def test_personal_data_formats_and_redaction(spark, model):
     assert clean[len(ODD) + 3] == "🙂 é <EMAIL>, call <PHONE>" and clean[-1] == "<IP> ends <IP>"
 
 
+def test_texts_with_very_many_hits(spark, model):
+    # Addresses made up for the test.
+    lines = [f"10.0.{i % 256}.{i % 199} u{i}@example.com or u{i} (at) example.com" for i in range(10_000)]
+    found = personal_data.find(documents(spark, ["\n".join(lines)]), model)
+    known = [(s.start, s.kind, s.end) for s in found.first().personal if s.known]
+    assert known == plain_personal_data("\n".join(lines)) and len(known) == 20_000
+    assert personal_data.redact(found).first().text == "\n".join(["<IP> <EMAIL> or <EMAIL>"] * len(lines))
+
+
 def test_trees_tell_unseen_examples_apart(spark, model):
     examples = personal_data.made_up_examples(800, seed=77)
     rows = [(i, text, None, None, int(personal)) for i, (text, personal) in enumerate(examples)]
