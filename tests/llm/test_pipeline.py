@@ -1,7 +1,10 @@
 """The corpus pipeline drops, redacts and encodes what it should, and nothing else."""
 
+from pathlib import Path
+
 import corpus_pipeline
-from tests.llm.rows import ODD, documents, prose
+from loopline.session import checkpoint_dir
+from tests.llm.rows import ODD, SCHEMA, documents, prose
 
 
 def test_stages_take_effect(spark, tmp_path):
@@ -33,3 +36,20 @@ def test_odd_and_empty_tables(spark, tmp_path):
             docs = stage(spark, docs, str(tmp_path))
             assert docs.columns == columns
         assert {(r.score, r.ids, r.n_hit, r.personal) for r in docs.collect()} == ({(1, 2, 3, 4)} if texts else set())
+
+
+def test_one_row_of_each_group_stays(spark, tmp_path):
+    a, b, c, d = prose(4, words=80)
+    rows = [(1, a), (1, a), (1, b), (None, a), (None, c), (None, c), (None, d), (7, d), (2, a)]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows], SCHEMA)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path)).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(1, a), (1, b), (0, c), (7, d)])
+
+
+def test_only_the_result_stays_in_the_work_folder(spark, tmp_path):
+    documents(spark, prose(5)).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(1, "never found here")], "item_id LONG, text STRING").write.parquet(str(tmp_path / "benchmark.parquet"))
+    folder = Path(checkpoint_dir(spark).removeprefix("file:"))
+    before = set(folder.iterdir())
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 5
+    assert [p.name.rsplit("-", 1)[0] for p in set(folder.iterdir()) - before] == ["corpus-encoding"]
