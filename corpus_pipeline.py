@@ -9,13 +9,14 @@ so that a lost executor costs no more than the stage it was working on.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loopline.llm import bpe, decontamination, language_id, personal_data, simhash
 from loopline.llm.queries import tokenizer_path
-from loopline.llm.work import written
+from loopline.llm.work import discard, written_alone
 
 
 def chosen(docs: DataFrame, judge: Callable[..., DataFrame], condition: str) -> DataFrame:
@@ -36,13 +37,16 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document of smallest id in each group of near-duplicates.
+    """Keep one row of each group of near-duplicates: that of the smallest id.
 
-    Rows that share an id stay or go together.
+    Rows without an id lead only groups in which no row has one. Of rows with
+    equal ids, a hash of all their columns decides; of equal rows, one stays.
     """
-    groups = simhash.near_duplicates(docs, shingle_words=4, max_distance=4)
-    first = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("first"))
-    return docs.join(first, docs["doc_id"].eqNullSafe(first["first"]), "left_semi")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns]).alias("content"))
+    placed = docs.withColumn("__place", place)
+    groups = simhash.near_duplicates(placed, shingle_words=4, max_distance=4, key="__place")
+    first = groups.filter("__place = component_id").select("__place").distinct()
+    return placed.join(first, "__place", "left_semi").dropDuplicates(["__place"]).drop("__place")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -76,8 +80,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents."""
+    """Apply all stages to the folder's documents; only the last result stays in the work folder."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
-        docs = written(stage(spark, docs, sf_dir), f"corpus-{name}")
+        kept = written_alone(spark, partial(stage, spark, docs, sf_dir), f"corpus-{name}")
+        discard(docs)
+        docs = kept
     return docs
