@@ -1,8 +1,8 @@
 """Built-in expressions over long arrays of text positions.
 
-Appending to an array copies it, and finding a position in a text walks there
-from its start. Both are therefore done in blocks of about the square root of
-the array's length, so that texts with very many hits stay affordable.
+Appending to an array copies it. Running totals are therefore made in blocks of
+about the square root of the array's length, so that texts with very many hits
+stay affordable.
 """
 
 from __future__ import annotations
@@ -43,14 +43,3 @@ def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Col
         return bound(earlier, lambda before: F.flatten(F.transform(parts, lambda part, i: F.transform(part, lambda x: combine(before[i], x)))))
 
     return bound(F.transform(blocks(numbers), within), across)
-
-
-def pieces(text: Column, ranges: Column) -> Column:
-    """The text from ``start`` to ``end`` (exclusive) of each range; neither may ever decrease."""
-
-    def cut(block: Column) -> Column:
-        first, last = F.element_at(block, 1)["start"], F.element_at(block, -1)["end"]
-        window = F.substring(text, first + 1, last - first)
-        return bound(window, lambda near: F.transform(block, lambda r: F.substring(near, r["start"] - first + 1, r["end"] - r["start"])))
-
-    return F.flatten(F.transform(blocks(ranges), cut))

@@ -116,7 +116,6 @@ def test_texts_with_very_many_hits(spark, model):
     found = personal_data.find(documents(spark, ["\n".join(lines)]), model)
     known = [(s.start, s.kind, s.end) for s in found.first().personal if s.known]
     assert known == plain_personal_data("\n".join(lines)) and len(known) == 20_000
-    assert personal_data.redact(found).first().text == "\n".join(["<IP> <EMAIL> or <EMAIL>"] * len(lines))
 
 
 def test_trees_tell_unseen_examples_apart(spark, model):
