@@ -10,6 +10,8 @@ is then always complete.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -43,9 +45,13 @@ class JamStore(FeatureStore):
         super().__init__(spark, root, gps, weather, layout, minutes)
         self.jam_speed, self.min_completeness = jam_speed, min_completeness
 
+    def apply_batches(self, raw: DataFrame, batch_ids: Sequence) -> list[str]:
+        """Apply waiting batches one by one, since only the last state of a bucket is stored."""
+        return [b for i in batch_ids for b in super(JamStore, self).apply_batches(raw.where(F.col("batch") == str(i)), [i])]
+
     def _partials(self, valid: DataFrame) -> DataFrame:
-        readings = used_fields(valid, self.layout, "received_at")
-        arrived = bucket_partials(bucket_readings(readings, self.minutes), keys=("sensor_id", "ts", "received_at"))
+        readings = used_fields(valid, self.layout, "received_at", "applied")
+        arrived = bucket_partials(bucket_readings(readings, self.minutes), keys=("sensor_id", "ts", "received_at", "applied"))
         return arrived.withColumn("detected_at", F.lit(None).cast("timestamp"))
 
     def _merged(self, partials: DataFrame) -> DataFrame:
@@ -55,13 +61,15 @@ class JamStore(FeatureStore):
         rows = summarize_buckets(states, current(self.gps), current(self.weather), self.minutes, extra_keys=("received_at",))
         jammed = rows.where(jam_label(self.jam_speed, self.min_completeness) == 1)
         first = jammed.groupBy("sensor_id", "ts").agg(F.min("received_at").alias("first_jammed"))
-        totals = partials.groupBy("sensor_id", "ts").agg(*[F.sum(c).alias(c) for c in PARTIALS], F.min("detected_at").alias("before"))
+        totals = partials.groupBy("sensor_id", "ts").agg(*[F.sum(c).alias(c) for c in PARTIALS], F.min("detected_at").alias("before"), F.max("applied").alias("applied"))
         return totals.join(first, ["sensor_id", "ts"], "left").select(
             "sensor_id",
             "ts",
             F.lit(None).cast("timestamp").alias("received_at"),
             *PARTIALS,
             F.coalesce("before", "first_jammed").alias("detected_at"),
+            "applied",
+            F.lit(None).cast("long").alias("replaced"),
         )
 
     def _derive(self, partials: DataFrame, version: str) -> None:
