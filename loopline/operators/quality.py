@@ -196,10 +196,18 @@ def late_readings(raw_by_layout: Mapping[str, DataFrame], min_delay_hours: float
 
 
 def repeated_readings(raw_by_layout: Mapping[str, DataFrame]) -> DataFrame:
-    """Groups of rows equal in every column (nulls equal) that occur more than once."""
+    """Groups of rows equal in every column (nulls equal) that occur more than once.
+
+    Few rows are repeated, and whole rows are long. So only hashes are counted
+    for every row; whole rows are compared where a hash occurs more than once.
+    """
     parts = []
     for layout, raw in raw_by_layout.items():
-        grouped = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
+        hashed = raw.withColumn("row_hash", F.xxhash64(*raw.columns))
+        suspects = hashed.groupBy("row_hash").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
+        # Only the suspects' hashes are held in memory; whole rows stream past them unsorted.
+        suspected = hashed.join(suspects.select("row_hash").hint("shuffle_hash"), "row_hash", "left_semi")
+        grouped = suspected.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
         parts.append(
             grouped.select(
                 F.lit(layout.upper()).alias("layout"), "sensor_id", "reading_time", "message_id", "source_file", "copies"

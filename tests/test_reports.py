@@ -52,6 +52,17 @@ def test_repeated_readings_need_every_column_equal(spark):
     assert got == sorted([("PZS", 1, "2009-01-01 00:00:00", "m1", "f", 2), ("PZS", 1, None, "m2", None, 2)], key=str)
 
 
+def test_repeated_readings_group_whole_rows_only_where_hashes_repeat(spark):
+    # Made-up rows; hashing skips nulls, so the last two share a hash and still differ.
+    rows = spark.createDataFrame(
+        [(1, "t", "m", "f"), (1, "t", "m", "f"), (2, None, "x", "f"), (2, "x", None, "f")],
+        "sensor_id INT, reading_time STRING, message_id STRING, source_file STRING",
+    )
+    found = quality.repeated_readings({"PZS": rows})
+    assert [tuple(r) for r in found.collect()] == [("PZS", 1, "t", "m", "f", 2)]
+    assert "LeftSemi" in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_daily_coverage_counts_distinct_buckets(spark):
     from loopline.functions.time import parse_reading_time
 
