@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loopline.functions.time import time_bucket, utc_date
+from loopline.session import checkpoint_dir
 
 SATURATED_SPEED = 255.0
 SECONDS_PER_WEEK = 7 * 24 * 3600
@@ -119,7 +122,10 @@ def forecast_speed(rows: DataFrame, train_share: float = 0.8) -> DataFrame:
     forecast that the speed stays as it is. Without earlier buckets to learn
     from there are no forecasts.
     """
-    rows = forecast_features(rows.where("speed IS NOT NULL AND target_speed IS NOT NULL"))
+    # The split, the training, the errors and the forecasts each read the rows, so they are computed once.
+    folder = f"{checkpoint_dir(rows.sparkSession).rstrip('/')}/forecast-rows-{uuid.uuid4().hex}"
+    rows.where("speed IS NOT NULL AND target_speed IS NOT NULL").write.parquet(folder)
+    rows = forecast_features(rows.sparkSession.read.schema(rows.schema).parquet(folder))
     split = F.percentile_approx(F.unix_seconds("ts"), train_share, 10_000)
     edge = rows.agg(split).first()[0] or 0
     # The last target seen in training lies before the first tested bucket.

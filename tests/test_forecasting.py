@@ -28,6 +28,28 @@ def test_latest_value_carries_over_days_and_averages_one_instant(spark):
     assert [found[k] for k in sorted(found)] == [None, 5.0, 5.0, 1.0, 1.0]
 
 
+def test_forecast_computes_its_rows_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def volume(number):
+        computed.add(1)
+        return number % 9
+
+    # Made-up speeds of one station.
+    table = spark.range(400).select(
+        F.lit(1).alias("sensor_id"),
+        F.timestamp_seconds(F.col("id") * 900).alias("ts"),
+        volume.asNondeterministic()("id").alias("volume"),
+        (50.0 + F.col("id") % 7).alias("speed"),
+        *[F.lit(None).cast("double").alias(c) for c in ("speed_lag1", "speed_lag2", "speed_lag3", "speed_week")],
+        *[F.lit(1.0).alias(c) for c in ("temperature", "rainfall", "latitude", "longitude")],
+        (50.0 + (F.col("id") + 1) % 7).alias("target_speed"),
+    )
+    assert forecast_speed(table).count() > 0
+    assert computed.value == 400
+
+
 def test_features_ignore_the_target_and_the_model_beats_no_change(spark):
     # Made-up speeds that swing back towards 50 in each next bucket.
     start = dt.datetime(2009, 1, 1)
