@@ -18,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from functools import cached_property
+from operator import itemgetter
 
 import ahocorasick
 import numpy as np
@@ -33,7 +34,10 @@ PLACES = (-2, -1, 1, 2)
 LONGEST_PIECE = 5
 GROUP = 64
 LIMIT = 4
-_SCORED_AT_ONCE = 8192
+LOG2_E = float(np.log2(np.e))
+_SCORED_AT_ONCE = 16384
+# Tokens whose odds are computed together, few enough to stay in a core's cache.
+_RUN = 512
 # Bytes of packed token ids that a task handles at a time; a longer text is handled whole.
 _TOKEN_BYTES = 1_000_000
 
@@ -76,7 +80,7 @@ class Vocabulary:
         known = self.frequent(words)
         rare = words.filter(pa.array(known < 0))
         letters = joined(rare).decode("latin-1")
-        pieces = np.fromiter((i for _, i in self.speller.iter_long(letters)), np.int64) if letters else np.zeros(0, np.int64)
+        pieces = np.fromiter(map(itemgetter(1), self.speller.iter_long(letters)), np.int64) if letters else np.zeros(0, np.int64)
         first = np.array([p[:1] == b" " for p in self.pieces])[pieces - len(self.words)]
         lengths = np.ones(len(words), np.int64)
         lengths[known < 0] = np.diff(np.append(np.flatnonzero(first), len(pieces)))
@@ -100,7 +104,8 @@ class Vocabulary:
 
 def joined(words: pa.Array) -> bytes:
     """The words' bytes with a space before each."""
-    return b"".join(b" " + w for w in words.cast(pa.binary()).to_pylist())
+    whole = pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words.cast(pa.binary()))
+    return b" " + pc.binary_join(whole, b" ")[0].as_py() if len(words) else b""
 
 
 def windows(ids: np.ndarray, starts: np.ndarray, edge: int) -> np.ndarray:
@@ -113,12 +118,21 @@ def windows(ids: np.ndarray, starts: np.ndarray, edge: int) -> np.ndarray:
     return np.stack([padded[at + place] for place in PLACES])
 
 
-def by_token(ids: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """An order that puts equal ids side by side, the different ids in it, and where each starts."""
-    order = np.argsort(ids.astype(np.min_scalar_type(most)), kind="stable")
-    ids = ids[order]
-    firsts = np.flatnonzero(np.diff(ids, prepend=-1))
-    return order, ids[firsts], firsts
+def by_token(ids: np.ndarray, most: int) -> np.ndarray:
+    """An order that puts equal ids side by side, in ascending order."""
+    return np.argsort(ids.astype(np.min_scalar_type(most)), kind="stable")
+
+
+def odds(weights: np.ndarray, inputs: np.ndarray) -> np.ndarray:
+    """exp(weights @ inputs), by powers of two, which numpy computes faster."""
+    out = (weights * LOG2_E) @ inputs
+    return np.exp2(out, out=out)
+
+
+def sum_by_token(ids: np.ndarray, rows: np.ndarray, out: np.ndarray) -> None:
+    """Set ``out[i, j]`` to the sum of ``rows[j]`` where the id is i."""
+    for j, row in enumerate(rows):
+        out[:, j] = np.bincount(ids, row, len(out))
 
 
 class WindowNetwork:
@@ -148,35 +162,38 @@ class WindowNetwork:
             self.member[:, :, -1] = np.log(uses / uses.sum(1, keepdims=True))
 
     def hidden(self, context: np.ndarray) -> np.ndarray:
-        """The hidden layer for each token, one in each row, and the constant input."""
+        """The hidden layer for each token, one in each column, and the constant input."""
         total = self.embedding[0].take(context[0], axis=0)
         for place in range(1, len(PLACES)):
             total += self.embedding[place].take(context[place], axis=0)
         total += self.bias
-        out = np.ones((len(total), total.shape[1] + 1), np.float32)
-        np.tanh(total, out=out[:, :-1])
+        out = np.ones((total.shape[1] + 1, len(total)), np.float32)
+        out[:-1] = total.T
+        np.tanh(out[:-1], out=out[:-1])
         return out
 
-    def groups_of(self, ids: np.ndarray) -> list[tuple[int, int, int]]:
-        """Each group of the sorted ids with its start and end."""
+    def both_levels(self) -> np.ndarray:
+        """Weights of each token, one in each row, added to those of its group."""
+        return (self.member + self.group[:, None]).reshape(-1, self.group.shape[1])
+
+    def layers_of(self, ids: np.ndarray) -> list[tuple[int | None, int, int]]:
+        """Start and end of runs of the sorted ids: short ones for the group level (None), then each group's."""
         ends = np.searchsorted(ids, GROUP * np.arange(len(self.group) + 1)).tolist()
-        return [(g, lo, hi) for g, (lo, hi) in enumerate(zip(ends, ends[1:], strict=False)) if lo < hi]
+        runs = [(None, lo, min(lo + _RUN, len(ids))) for lo in range(0, len(ids), _RUN)]
+        return runs + [(g, at, min(at + _RUN, hi)) for g, (lo, hi) in enumerate(zip(ends, ends[1:], strict=False)) for at in range(lo, hi, _RUN)]
 
     def score(self, ids: np.ndarray, context: np.ndarray) -> np.ndarray:
         """Log-probability of every token given its window."""
         out = np.empty(len(ids))
-        members = self.member.reshape(-1, self.member.shape[2])
+        tokens = self.both_levels()
         for start in range(0, len(ids), _SCORED_AT_ONCE):
-            order, _, _ = by_token(ids[start : start + _SCORED_AT_ONCE], len(members))
-            order += start
+            order = by_token(ids[start : start + _SCORED_AT_ONCE], len(tokens)) + start
             part = ids[order]
-            hidden = self.hidden(context[:, order])
-            odds = self.group @ hidden.T
-            total = np.exp(odds, out=odds).sum(0)
-            for g, lo, hi in self.groups_of(part):
-                odds = self.member[g] @ hidden[lo:hi].T
-                total[lo:hi] *= np.exp(odds, out=odds).sum(0)
-            own = np.einsum("ij,ij->i", hidden, members[part] + self.group[part // GROUP])
+            hidden = self.hidden(context.take(order, axis=1))
+            total = np.ones(len(part), np.float32)
+            for g, lo, hi in self.layers_of(part):
+                total[lo:hi] *= odds(self.group if g is None else self.member[g], hidden[:, lo:hi]).sum(0)
+            own = np.einsum("ji,ij->i", hidden, tokens.take(part, axis=0))
             out[order] = own - np.log(total)
         return out
 
@@ -191,26 +208,30 @@ class WindowNetwork:
         )
         members, wanted = self.member.reshape(-1, width + 1), member.reshape(-1, width + 1)
         for start in range(0, len(ids), batch):
-            step[:] = 0
-            order, tokens, firsts = by_token(ids[start : start + batch], len(members))
-            order += start
-            part, near = ids[order], context[:, order]
+            order = by_token(ids[start : start + batch], len(members)) + start
+            part, near = ids[order], context.take(order, axis=1)
             hidden = self.hidden(near)
             # What is expected of each output, by its probability, less what occurred.
-            back = -(members[part] + self.group[part // GROUP])
-            wanted[tokens] = -np.add.reduceat(hidden, firsts, axis=0)
+            back = (-self.both_levels()).take(part, axis=0)[:, :-1].T.copy()
+            sum_by_token(part, hidden, wanted)
+            np.negative(wanted, out=wanted)
             group[:] = member.sum(1)
-            layers = [(self.group, group, 0, len(part)), *((self.member[g], member[g], lo, hi) for g, lo, hi in self.groups_of(part))]
-            for weights, gradient, lo, hi in layers:
-                odds = weights @ hidden[lo:hi].T
-                share = 1 / np.exp(odds, out=odds).sum(0)[:, None]
-                gradient += odds @ (hidden[lo:hi] * share)
-                back[lo:hi] += (odds.T @ weights) * share
-            back = back[:, :-1] * (1 - hidden[:, :-1] ** 2)
-            bias[:] = back.sum(0)
+            for g, lo, hi in self.layers_of(part):
+                weights, gradient = (self.group, group) if g is None else (self.member[g], member[g])
+                inputs = hidden[:, lo:hi].copy()
+                chances = odds(weights, inputs)
+                # With ones for the constant input's weights, the last row sums the odds.
+                sums = weights.T.copy()
+                sums[-1] = 1
+                sums = sums @ chances
+                share = 1 / sums[-1]
+                back[:, lo:hi] += sums[:-1] * share
+                gradient += chances @ (inputs * share).T
+            back *= 1 - hidden[:-1] ** 2
+            bias[:] = back.sum(1)
+            back = back.astype(float)
             for place, at in enumerate(near):
-                order, tokens, firsts = by_token(at, len(members))
-                embedding[place][tokens] = np.add.reduceat(back.take(order, axis=0), firsts, axis=0)
+                sum_by_token(at, back, embedding[place])
             step /= len(part)
             squares += step**2
             self.weights -= rate * step / (np.sqrt(squares) + 1e-6)
