@@ -110,12 +110,18 @@ def joined(words: pa.Array) -> bytes:
 
 def windows(ids: np.ndarray, starts: np.ndarray, edge: int) -> np.ndarray:
     """The token at each of PLACES around every token; ``edge`` beyond the ends of a text."""
-    reach = PLACES[-1]
-    owner = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
-    at = np.arange(len(ids)) + reach * (owner + 1)
-    padded = np.full(len(ids) + reach * len(starts), edge)
-    padded[at] = ids
-    return np.stack([padded[at + place] for place in PLACES])
+    out = np.full((len(PLACES), len(ids)), edge)
+    first, last = starts[:-1], starts[1:] - 1
+    for near, place in zip(out, PLACES, strict=True):
+        if place < 0:
+            near[-place:] = ids[:place]
+        else:
+            near[:-place] = ids[place:]
+        # The shift also brought tokens of the neighbouring texts.
+        for step in range(abs(place)):
+            at = first + step if place < 0 else last - step
+            near[at[(first <= at) & (at <= last)]] = edge
+    return out
 
 
 def by_token(ids: np.ndarray, most: int) -> np.ndarray:
@@ -213,8 +219,10 @@ class WindowNetwork:
             hidden = self.hidden(near)
             # What is expected of each output, by its probability, less what occurred.
             back = (-self.both_levels()).take(part, axis=0)[:, :-1].T.copy()
-            sum_by_token(part, hidden, wanted)
-            np.negative(wanted, out=wanted)
+            # Equal ids lie side by side; each sum starts at the first of them.
+            first = np.flatnonzero(np.diff(part, prepend=-1))
+            wanted[:] = 0
+            wanted[part[first]] = -np.add.reduceat(hidden, first, axis=1).T
             group[:] = member.sum(1)
             for g, lo, hi in self.layers_of(part):
                 weights, gradient = (self.group, group) if g is None else (self.member[g], member[g])
@@ -225,8 +233,10 @@ class WindowNetwork:
                 sums[-1] = 1
                 sums = sums @ chances
                 share = 1 / sums[-1]
-                back[:, lo:hi] += sums[:-1] * share
-                gradient += chances @ (inputs * share).T
+                sums *= share
+                back[:, lo:hi] += sums[:-1]
+                inputs *= share
+                gradient += chances @ inputs.T
             back *= 1 - hidden[:-1] ** 2
             bias[:] = back.sum(1)
             back = back.astype(float)
@@ -234,7 +244,11 @@ class WindowNetwork:
                 sum_by_token(at, back, embedding[place])
             step /= len(part)
             squares += step**2
-            self.weights -= rate * step / (np.sqrt(squares) + 1e-6)
+            root = np.sqrt(squares)
+            root += 1e-6
+            step *= rate
+            step /= root
+            self.weights -= step
             for weights in (self.group, members):
                 np.clip(weights[:, :-1], -LIMIT, LIMIT, out=weights[:, :-1])
 
